@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -26,18 +27,24 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT:
         return None
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        # pandas turns SQL DATE columns into midnight timestamps
+        return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if hasattr(v, "item"):
-        return v.item()
+        v = v.item()
+    if isinstance(v, float) and v.is_integer() and abs(v) < 2**53:
+        # nullable integer columns reach pandas as floats
+        return int(v)
     return v
 
 
