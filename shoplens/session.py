@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +60,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A folder for a job's written tables when the caller names none.
+
+    ``spark.shoplens.outputDir`` wins; otherwise a new folder under the
+    shared checkpoint folder, so the tables live where every executor can
+    reach them.
+    """
+    base = spark.conf.get("spark.shoplens.outputDir", None) or ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
