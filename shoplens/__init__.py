@@ -12,3 +12,11 @@ disk, and ``shoplens.plans.batch`` runs the whole batch job.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code sent to executors (the k-means and silhouette tasks) is
+# serialised by value, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
