@@ -198,7 +198,7 @@ def apply_delivery_batch(deliveries: DataFrame, state_dir: str) -> bool:
     placed = stored.join(own, ["source_file", "source_landed_at"], "left_semi").select(*LINE_COLUMNS)
     others = stored.join(own, ["source_file", "source_landed_at"], "left_anti").select(*LINE_COLUMNS)
     delta = materialize(increments.new_clean_lines(placed, others))
-    deltas = increments.customer_deltas(delta, increments.clean_filters(others))
+    deltas = increments.customer_deltas(delta.transform(cleaning.with_revenue), increments.clean_filters(others))
     totals = increments.merge_customer_totals(read_customer_totals(spark, state_dir), deltas)
     _commit_version(materialize(totals), applied.unionByName(keys), state_dir, v + 1)
     return True
