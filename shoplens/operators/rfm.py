@@ -18,30 +18,36 @@ from shoplens.operators.ranking import global_row_number
 SCORE_COLUMNS = ["r_score", "f_score", "m_score", "rfm_score"]
 
 
-def _stacked_ranks(customers: DataFrame, keys: list[tuple[str, object]], group_cols: list[str]) -> DataFrame:
-    """Rank customers by each (name, sort value) ordering in one sort.
+def _stacked_ranks(customers: DataFrame, keys: list[tuple], group_cols: list[str]) -> DataFrame:
+    """Rank customers by each (name, sort value[, nulls last]) ordering in one sort.
 
     Returns customer_id, the group columns and, per ordering, ``<name>_rank``
     plus ``_n``, the customer count of the group.
     """
-    entries = [F.struct(F.lit(i).alias("m"), v.cast("decimal(38,2)").alias("v")) for i, (_, v) in enumerate(keys)]
+    entries = []
+    for i, key in enumerate(keys):
+        v = key[1]
+        nulls_last = len(key) > 2 and key[2]
+        # Null values sort first unless the ordering asks for them last.
+        null_slot = F.when(v.isNull(), F.lit(1 if nulls_last else 0)).otherwise(F.lit(0 if nulls_last else 1))
+        entries.append(F.struct(F.lit(i).alias("m"), null_slot.alias("z"), v.cast("decimal(38,2)").alias("v")))
     stacked = customers.select("customer_id", *group_cols, F.explode(F.array(*entries)).alias("e")).select(
-        "customer_id", *group_cols, F.col("e.m").alias("_metric"), F.col("e.v").alias("_value")
+        "customer_id", *group_cols, F.col("e.m").alias("_metric"), F.col("e.z").alias("_nulls"), F.col("e.v").alias("_value")
     )
     ranked = global_row_number(
         stacked,
-        [F.col("_value").asc_nulls_first(), F.col("customer_id").asc()],
+        [F.col("_nulls").asc(), F.col("_value").asc(), F.col("customer_id").asc()],
         partition_by=["_metric", *group_cols],
         name="_rank",
     )
-    pieces = [F.max(F.when(F.col("_metric") == i, F.col("_rank"))).alias(f"{name}_rank") for i, (name, _) in enumerate(keys)]
+    pieces = [F.max(F.when(F.col("_metric") == i, F.col("_rank"))).alias(f"{name}_rank") for i, (name, *_) in enumerate(keys)]
     per_customer = ranked.groupBy("customer_id", *group_cols).agg(*pieces)
     if group_cols:
         sizes = customers.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
         cond = [per_customer[c].eqNullSafe(sizes[c]) for c in group_cols]
         joined = per_customer.join(sizes, cond, "left")
         return joined.select(per_customer["customer_id"], *[per_customer[c] for c in group_cols],
-                             *[f"{name}_rank" for name, _ in keys], "_n")
+                             *[f"{name}_rank" for name, *_ in keys], "_n")
     n = customers.count()
     return per_customer.withColumn("_n", F.lit(n).cast("long"))
 
@@ -83,7 +89,8 @@ def rfm_ntile_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Equal-count tiles (SQL NTILE) of calendar recency (descending), frequency and monetary."""
     ranks = _stacked_ranks(
         metrics,
-        [("r", -F.col("recency")), ("f", F.col("frequency")), ("m", F.col("monetary"))],
+        # Descending recency puts unknown recency last, as SQL's ORDER BY recency DESC does.
+        [("r", -F.col("recency"), True), ("f", F.col("frequency")), ("m", F.col("monetary"))],
         [],
     )
     scores = ranks.select(
