@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, clustering, cohorts, customers, quality, rfm, summaries
 from shoplens.session import materialize, output_dir
+from shoplens.sources.sinks import write_audit, write_table
 from shoplens.sources.tables import read_invoice_lines
 
 # Output folders written by the batch job, one per result.
@@ -87,16 +88,17 @@ def project_summary(insight: Insight) -> DataFrame:
     return spark.createDataFrame([row], SUMMARY_COLUMNS)
 
 
-def _write(df: DataFrame, out_dir: str, name: str) -> None:
-    df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+def _write(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet") -> None:
+    write_table(df, f"{out_dir.rstrip('/')}/{name}", fmt=fmt)
 
 
 def run_retail_insight(raw: DataFrame, out_dir: str, n_init: int = 20, seed: int = 42,
-                       max_anchors: int | None = None) -> DataFrame:
+                       max_anchors: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Run the whole analysis over ``raw`` and write every output under ``out_dir``.
 
-    Each output is a Parquet folder (the audit is a text folder of six
-    ``name: count`` lines); rerunning into the same folder replaces them.
+    Each output is a Parquet folder, or headed CSV with ``fmt="csv"`` (the
+    audit is a text folder of six ``name: count`` lines); rerunning into the
+    same folder replaces them.
     Returns the headline row as written.
     """
     insight = analyse(raw, n_init=n_init, seed=seed, max_anchors=max_anchors)
@@ -105,20 +107,20 @@ def run_retail_insight(raw: DataFrame, out_dir: str, n_init: int = 20, seed: int
     customer_table = insight.segmented.join(clustered.drop("rfm_segment"), "customer_id")
     retention = cohorts.cohort_retention(insight.clean)
 
-    _write(insight.clean, out_dir, "cleaned_transactions")
-    _write(customer_table, out_dir, "customer_segments")
-    _write(insight.sweep.sweep, out_dir, "cluster_evaluation")
-    _write(retention, out_dir, "cohort_retention_long")
-    _write(cohorts.cohort_matrix(retention), out_dir, "cohort_retention_matrix")
-    _write(insight.segment_summary, out_dir, "segment_summary")
-    _write(summaries.country_summary(insight.clean), out_dir, "country_summary")
-    _write(summaries.monthly_summary(insight.clean), out_dir, "monthly_summary")
-    _write(project_summary(insight), out_dir, "project_summary")
-    audit = quality.audit_text_lines(quality.cleaning_audit(raw))
-    audit.coalesce(1).write.mode("overwrite").text(f"{out_dir.rstrip('/')}/data_quality_audit")
+    _write(insight.clean, out_dir, "cleaned_transactions", fmt)
+    _write(customer_table, out_dir, "customer_segments", fmt)
+    _write(insight.sweep.sweep, out_dir, "cluster_evaluation", fmt)
+    _write(retention, out_dir, "cohort_retention_long", fmt)
+    _write(cohorts.cohort_matrix(retention), out_dir, "cohort_retention_matrix", fmt)
+    _write(insight.segment_summary, out_dir, "segment_summary", fmt)
+    _write(summaries.country_summary(insight.clean), out_dir, "country_summary", fmt)
+    _write(summaries.monthly_summary(insight.clean), out_dir, "monthly_summary", fmt)
+    _write(project_summary(insight), out_dir, "project_summary", fmt)
+    write_audit(quality.cleaning_audit(raw), f"{out_dir.rstrip('/')}/data_quality_audit")
 
     spark = raw.sparkSession
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/project_summary")
+    reader = spark.read.option("header", True).option("inferSchema", True).csv if fmt == "csv" else spark.read.parquet
+    return reader(f"{out_dir.rstrip('/')}/project_summary")
 
 
 def retail_insight_batch_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
