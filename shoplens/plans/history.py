@@ -143,9 +143,20 @@ _APPLIED_SCHEMA = "file_name string, landed_at timestamp_ntz"
 
 
 def _latest_version(spark: SparkSession, state_dir: str) -> int | None:
-    if not _exists(spark, _path(state_dir, "applied")):
+    """Highest version whose ledger write finished (a ledger may hold no rows)."""
+    root = _path(state_dir, "applied")
+    if not _exists(spark, root):
         return None
-    return spark.read.parquet(_path(state_dir, "applied")).agg(F.max("v")).first()[0]
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = []
+    # One folder per applied batch of deliveries.
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(int(name[2:]))
+    return max(versions) if versions else None
 
 
 def read_customer_totals(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -182,7 +193,7 @@ def apply_delivery_batch(deliveries: DataFrame, state_dir: str) -> bool:
     """
     spark = deliveries.sparkSession
     v = _latest_version(spark, state_dir)
-    applied = spark.read.parquet(_path(state_dir, f"applied/v={v}")).select("file_name", "landed_at")
+    applied = spark.read.schema(_APPLIED_SCHEMA).parquet(_path(state_dir, f"applied/v={v}"))
     pending = deliveries.join(applied, ["file_name", "landed_at"], "left_anti")
     batch = materialize(pending)
     keys = batch.select("file_name", "landed_at").distinct()
