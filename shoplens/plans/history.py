@@ -220,7 +220,11 @@ def upsert_customer_totals(history: DataFrame, deliveries: DataFrame, state_dir:
     spark = history.sparkSession
     build_customer_totals(history, state_dir)
     group = F.to_date("landed_at") if per == "day" else F.col("landed_at")
-    slots = [r[0] for r in deliveries.select(group.alias("slot")).distinct().orderBy("slot").collect()]
+    # Deliveries already in the ledger need no slot; each slot checks again after a stop.
+    ledger = spark.read.schema(_APPLIED_SCHEMA).parquet(_path(state_dir, f"applied/v={_latest_version(spark, state_dir)}"))
+    pending = deliveries.join(ledger, ["file_name", "landed_at"], "left_anti")
+    # One row per landing day (or delivery): a few hundred a year.
+    slots = [r[0] for r in pending.select(group.alias("slot")).distinct().orderBy("slot").collect()]
     for slot in slots:
         apply_delivery_batch(deliveries.where(group == F.lit(slot)), state_dir)
     return read_customer_totals(spark, state_dir)
