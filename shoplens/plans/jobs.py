@@ -351,3 +351,7 @@ def feed_file_quality(spark, tables_dir):
 
 def feed_lateness_profile(spark, tables_dir):
     return feed.feed_lateness_profile(read_line_feed(spark, tables_dir))
+
+
+def feed_redelivery_report(spark, tables_dir):
+    return feed.feed_redelivery_report(read_line_feed(spark, tables_dir))
