@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language_id, secret_scan, url_filter
+from shoplens.llm import language_id, minhash_dedup, packing, secret_scan, url_filter
 
 #: Site sections that are wanted or not, whatever the words in an address.
 URL_RULES = (
@@ -21,6 +23,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _ranks(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page's address is allowed: page_id, host, path, rule, verdict, terms, weight."""
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
@@ -54,3 +61,15 @@ def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     model = language_id.fit_language_model(documents.where(~held_out))
     return language_id.predict_language(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    pieces = packing.cut_documents(_table(spark, tables_dir, "documents"), _ranks("byte_bpe_50k.tiktoken"))
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack_pieces(pieces)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near copies and whether it is the one to keep."""
+    return minhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
