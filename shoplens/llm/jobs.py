@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language_id, minhash_dedup, packing, secret_scan, url_filter
+from shoplens.llm import language_id, minhash_dedup, packing, secret_scan, suffix_dedup, url_filter
 
 #: Site sections that are wanted or not, whatever the words in an address.
 URL_RULES = (
@@ -73,3 +73,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near copies and whether it is the one to keep."""
     return minhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats strings of smaller documents, and a digest of what is left."""
+    cut = suffix_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
