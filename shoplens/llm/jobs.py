@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language_id, minhash_dedup, packing, secret_scan, suffix_dedup, url_filter
+from shoplens.llm import (
+    bpe,
+    language_id,
+    minhash_dedup,
+    packing,
+    passage_dedup,
+    secret_scan,
+    suffix_dedup,
+    url_filter,
+)
 
 #: Site sections that are wanted or not, whatever the words in an address.
 URL_RULES = (
@@ -85,3 +94,18 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its token ids and of what they decode to."""
+    ranks = _ranks("byte_bpe_multi_50k.tiktoken")
+    found = bpe.decode(bpe.encode(_table(spark, tables_dir, "documents"), ranks), ranks)
+    return found.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages that each document repeats from earlier ones, and its text without them."""
+    found = passage_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.size("removed").cast("long").alias("n_removed"), "removed", "kept")
