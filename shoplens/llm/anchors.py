@@ -26,7 +26,9 @@ HALF = BEFORE // 2
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
-_CHUNK = 1 << 20
+#: Bytes hashed at a time, few enough for a processor's cache.
+_CHUNK = 1 << 16
+_REACH = 2 * SPAN
 
 
 def _scrambled(x: np.ndarray) -> np.ndarray:
@@ -34,63 +36,57 @@ def _scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-class RollingHash:
-    """64-bit hashes of any stretches of one byte array."""
+def _powers(base: np.uint64) -> np.ndarray:
+    values = np.full(_CHUNK + 2 * _REACH + 1, base)
+    values[0] = 1
+    return np.multiply.accumulate(values)
 
-    def __init__(self, data: np.ndarray):
-        n = len(data)
-        self.powers = np.full(n + 1, _INVERSE)
-        self.powers[0] = 1
-        np.multiply.accumulate(self.powers, out=self.powers)  # of the inverse base
-        weights = np.full(n, _BASE)
-        if n:
-            weights[0] = 1
-            np.multiply.accumulate(weights, out=weights)
-        self.sums = np.zeros(n + 1, np.uint64)
-        values = _scrambled((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _BASE)
-        np.cumsum(values[data] * weights, out=self.sums[1:])
 
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _scrambled((self.sums[ends] - self.sums[starts]) * self.powers[starts])
+_WEIGHTS, _UNWEIGHTS = _powers(_BASE), _powers(_INVERSE)
+_VALUES = _scrambled((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _BASE)
 
-    def grams(self, length: int) -> np.ndarray:
-        """Hashes of every stretch of one length, by start."""
-        n = len(self.sums) - length
-        return _scrambled((self.sums[length:] - self.sums[:n]) * self.powers[:n])
 
+def _slid(best: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``best`` of each STARTS consecutive values."""
+    width = 1
+    while width * 2 <= STARTS:
+        values, width = best(values[:-width], values[width:]), width * 2
+    rest = STARTS - width
+    return best(values[: len(values) - rest], values[rest:]) if rest else values
 
-def find_anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of each anchor of one text: position, and hashes of gram, left half, right half and context.
 
-    A text below SPAN bytes has none.
+def find_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchors of texts that stand one after the other in ``data``, each up to its place in ``ends``.
+
+    Returns for each anchor: its text, the start and end of its context, its
+    position, and hashes of gram, left half, right half and context. Texts
+    below SPAN bytes have none.
     """
-    n = len(data)
     none = np.zeros(0, np.uint64)
-    parts = [(none.astype(np.int64), none, none, none, none)]
-    if n < SPAN:
-        return parts[0]
-    reach = SPAN + BEFORE
-    for start in range(0, n - SPAN + 1, _CHUNK):
-        lo, hi = max(0, start - reach), min(n, start + _CHUNK + reach + SPAN)
-        hashes = RollingHash(data[lo:hi])
-        grams = hashes.grams(GRAM)
-        low, width = grams, 1
-        while width * 2 <= STARTS:
-            low, width = np.minimum(low[:-width], low[width:]), width * 2
-        rest = STARTS - width
-        low = np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
+    parts = [(none.astype(np.int64),) * 4 + (none,) * 4]
+    for start in range(0, max(0, len(data) - SPAN + 1), _CHUNK):
+        lo, hi = max(0, start - _REACH), min(len(data), start + _CHUNK + _REACH)
+        n = hi - lo
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_VALUES[data[lo:hi]] * _WEIGHTS[:n], out=sums[1:])
+
+        def hashed(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+            return _scrambled((sums[last - lo] - sums[first - lo]) * _UNWEIGHTS[first - lo])
+
+        grams = _scrambled((sums[GRAM:] - sums[:-GRAM]) * _UNWEIGHTS[: n + 1 - GRAM])
         # An anchor is the smallest of some window that starts at most BEFORE positions ahead of it.
-        padded = np.concatenate([np.zeros(BEFORE, np.uint64), low, np.zeros(BEFORE, np.uint64)])
-        high, width = padded, 1
-        while width * 2 <= STARTS:
-            high, width = np.maximum(high[:-width], high[width:]), width * 2
-        high = np.maximum(high[: len(high) - rest], high[rest:]) if rest else high
-        found = np.flatnonzero(grams == high[: len(grams)])
-        found = found[(found + lo >= start) & (found + lo < start + _CHUNK)]
-        left, right = np.maximum(found - BEFORE, -lo), np.minimum(found + SPAN, n - lo)
+        edge = np.zeros(BEFORE, np.uint64)
+        highest = _slid(np.maximum, np.concatenate([edge, _slid(np.minimum, grams), edge]))
+        at = np.flatnonzero(grams == highest) + lo
+        at = at[(at >= start) & (at < start + _CHUNK)]
+        text = np.searchsorted(ends, at, "right")
+        begin, end = np.where(text > 0, ends[text - 1], 0), ends[text]
+        left, right = np.maximum(at - BEFORE, begin), np.minimum(at + SPAN, end)
+        inside = (at + GRAM <= end) & (right - left >= SPAN)
+        text, begin, end, left, right, at = (x[inside] for x in (text, begin, end, left, right, at))
         # Contexts cut short by an end of the text differ from others with the same bytes.
-        context = hashes.of(left, right) ^ _scrambled((found - left).astype(np.uint64))
-        before = hashes.of(np.maximum(found - HALF, -lo), found + GRAM)
-        after = hashes.of(found, np.minimum(found + GRAM + HALF, n - lo))
-        parts.append((found + lo, grams[found], before, after, context))
+        context = hashed(left, right) ^ _scrambled((at - left).astype(np.uint64))
+        before = hashed(np.maximum(at - HALF, begin), at + GRAM)
+        after = hashed(at, np.minimum(at + GRAM + HALF, end))
+        parts.append((text, left, right, at, grams[at - lo], before, after, context))
     return tuple(map(np.concatenate, zip(*parts)))

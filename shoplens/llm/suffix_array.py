@@ -72,19 +72,27 @@ class _Buckets:
 
 
 def _sorted_ranks(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of a string of ranks: each round doubles the length that the ranks cover."""
-    ranks, reach = names.astype(np.int64), 1
-    while True:
-        after = np.zeros_like(ranks)
-        after[:-reach] = ranks[reach:] + 1
-        keys = ranks * (int(ranks.max()) + 2) + after
-        order = np.argsort(keys)
-        new = np.diff(keys[order], prepend=-1) != 0
-        ranks = np.empty_like(ranks)
-        ranks[order] = np.cumsum(new) - 1
+    """Order of the suffixes of a string of ranks.
+
+    Each round doubles the length that the ranks cover and sorts only the
+    suffixes that are still tied.
+    """
+    n = len(names)
+    order = np.argsort(names)
+    ranks = np.empty(n, np.int64)
+    keys, slots, reach = names[order].astype(np.int64), np.arange(n), 1
+    while len(slots):
+        new = np.diff(keys, prepend=-1) != 0
+        items = order[slots]
+        ranks[items] = np.maximum.accumulate(np.where(new, slots, 0))
+        slots = slots[~(new & np.append(new[1:], True))]
+        items = order[slots]
+        after = np.where(items + reach < n, ranks[np.minimum(items + reach, n - 1)] + 1, 0)
+        keys = ranks[items] * (n + 1) + after
+        by_key = np.argsort(keys)
+        order[slots], keys = items[by_key], keys[by_key]
         reach *= 2
-        if new.all() or reach >= len(ranks):
-            return order
+    return order
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:

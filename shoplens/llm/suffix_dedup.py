@@ -31,7 +31,7 @@ from shoplens.llm.suffix_array import repeats_last, suffix_array
 #: Text in a block.
 BLOCK_BYTES = 8_000_000
 #: Parts of the anchors, by gram, for each block of text.
-PARTS_PER_BLOCK = 4
+PARTS_PER_BLOCK = 2
 
 _ALL = (1 << STARTS) - 1
 #: Ends each context among the bytes of a suffix array; no UTF-8 text has this byte.
@@ -54,12 +54,11 @@ class _Block:
     def __init__(self, texts: pa.Table):
         texts = texts.sort_by("id")
         self.ids = texts["id"].to_numpy()
-        self.data = [np.frombuffer((t or "").encode("utf-8", "surrogatepass"), np.uint8) for t in texts["text"].to_pylist()]
-        found = [find_anchors(d) for d in self.data]
-        self.text = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-        self.at, self.gram, self.before, self.after, self.context = (
-            np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.uint64) for i in range(5)
-        )
+        data = [(t or "").encode("utf-8", "surrogatepass") for t in texts["text"].to_pylist()]
+        self.ends = np.cumsum([len(d) for d in data], dtype=np.int64)
+        self.data = np.frombuffer(b"".join(data), np.uint8)
+        found = find_anchors(self.data, self.ends)
+        self.text, self.left, self.right, self.at, self.gram, self.before, self.after, self.context = found
         # The first document with each context speaks for all of the block.
         self.distinct, self.first, self.which = np.unique(self.context, return_index=True, return_inverse=True)
 
@@ -123,11 +122,14 @@ def _send(parts: int):
             part = (block.gram[first] % np.uint64(parts)).astype(np.int64)
             for p in np.unique(part):
                 here = first[part == p]
-                text, at = block.text[here], block.at[here]
-                left = np.minimum(at, BEFORE)
-                pieces = [block.data[t][a - l : a + SPAN].tobytes() for t, a, l in zip(text, at, left)]
-                sizes = np.array([len(x) for x in pieces], "u1")
-                own = (block.context[here], block.ids[text].astype("<i8"), left.astype("u1"), sizes)
+                left, right = block.left[here], block.right[here]
+                pieces = [block.data[a:b].tobytes() for a, b in zip(left, right)]
+                own = (
+                    block.context[here],
+                    block.ids[block.text[here]].astype("<i8"),
+                    (block.at[here] - left).astype("u1"),
+                    (right - left).astype("u1"),
+                )
                 rows.append((int(p), number, None, *(x.tobytes() for x in own), b"".join(pieces)))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), _SENT)], schema=_SENT)
 
@@ -166,17 +168,17 @@ def _sort(group: pa.Table) -> pa.Table:
     return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), _FOUND)] if rows else _FOUND.empty_table().columns, schema=_FOUND)
 
 
-def _covered(size: int, at: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which bytes of a text lie in repeated strings, from the bits of its anchors."""
-    edges = np.zeros(size + 1, np.int32)
-    begin = np.zeros(size + 1, bool)
-    for bit in range(STARTS):
-        first = at[(starts >> np.uint64(bit)) & np.uint64(1) > 0] - BEFORE + bit
-        begin[first[(first >= 0) & (first + SPAN <= size)]] = True
-    first = np.flatnonzero(begin)
+def _covered(block: _Block, starts: np.ndarray) -> np.ndarray:
+    """Which bytes of a block lie in repeated strings, from the bits of its anchors."""
+    hit = np.flatnonzero(starts)
+    bits = (starts[hit, None] >> np.arange(STARTS, dtype=np.uint64)) & np.uint64(1)
+    first = (block.at[hit, None] - BEFORE + np.arange(STARTS))
+    first = first[(bits > 0) & (first >= block.left[hit, None]) & (first + SPAN <= block.right[hit, None])]
+    edges = np.zeros(len(block.data) + 1, np.int32)
+    first = np.unique(first)
     edges[first] += 1
     edges[first + SPAN] -= 1
-    return np.cumsum(edges)[:size] > 0
+    return np.cumsum(edges[:-1]) > 0
 
 
 def _cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -191,17 +193,16 @@ def _cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
     own = starts[block.which]
     # What the first document of the block has in full is repeated in all later ones.
     own[block.ids[block.text] > block.ids[block.text[block.first]][block.which]] = _ALL
-    ends = np.searchsorted(block.text, np.arange(len(block.data) + 1))
-    rows = []
-    for i, data in enumerate(block.data):
-        here = slice(ends[i], ends[i + 1])
-        hit = own[here] > 0
-        spans, kept = [], data
-        if hit.any():
-            gone = _covered(len(data), block.at[here][hit], own[here][hit])
-            edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-            spans, kept = [{"start": int(a), "end": int(b)} for a, b in edges], data[~gone]
-        rows.append((int(block.ids[i]), len(data), spans, kept.tobytes()))
+    gone = _covered(block, own)
+    rows, begin = [], 0
+    for id_, end in zip(block.ids.tolist(), block.ends.tolist()):
+        data, out = block.data[begin:end], gone[begin:end]
+        spans = []
+        if out.any():
+            edges = np.flatnonzero(np.diff(out.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+            spans, data = [{"start": a, "end": b} for a, b in edges.tolist()], data[~out]
+        rows.append((id_, end - begin, spans, data.tobytes()))
+        begin = end
     return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), _CUT)] if rows else _CUT.empty_table().columns, schema=_CUT)
 
 
