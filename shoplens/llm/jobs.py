@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (
     bpe,
+    embedding_dedup,
     language_id,
     minhash_dedup,
     packing,
     passage_dedup,
     secret_scan,
     suffix_dedup,
+    topk_search,
     url_filter,
 )
 
@@ -109,3 +111,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The passages that each document repeats from earlier ones, and its text without them."""
     found = passage_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.size("removed").cast("long").alias("n_removed"), "removed", "kept")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's links, its group and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return topk_search.top_matches(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -19,11 +19,13 @@ steps read one shuffled copy of the texts.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.llm.anchors import BEFORE, SPAN, STARTS, find_anchors
 from shoplens.llm.suffix_array import repeats_last, suffix_array
@@ -53,6 +55,7 @@ class _Block:
 
     def __init__(self, texts: pa.Table):
         texts = texts.sort_by("id")
+        self.rest = texts["rest"]
         self.ids = texts["id"].to_numpy()
         data = [(t or "").encode("utf-8", "surrogatepass") for t in texts["text"].to_pylist()]
         self.ends = np.cumsum([len(d) for d in data], dtype=np.int64)
@@ -182,7 +185,7 @@ def _covered(block: _Block, starts: np.ndarray) -> np.ndarray:
 
 
 def _cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    """Step 5: (id, n_bytes, spans, kept) of each text of a block."""
+    """Step 5: (id, n_bytes, spans, kept, rest) of each text of a block."""
     block = _Block(texts)
     starts = np.zeros(len(block.distinct), np.uint64)
     context, bits = _column(answers, "context", "<u8"), _column(answers, "starts", "<u8")
@@ -203,7 +206,8 @@ def _cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
             spans, data = [{"start": a, "end": b} for a, b in edges.tolist()], data[~out]
         rows.append((id_, end - begin, spans, data.tobytes()))
         begin = end
-    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), _CUT)] if rows else _CUT.empty_table().columns, schema=_CUT)
+    columns = zip(*rows) if rows else [[]] * len(_CUT)
+    return pa.table([*(pa.array(c, f.type) for c, f in zip(columns, _CUT)), block.rest], [*_CUT.names, "rest"])
 
 
 _SUMMARY = pa.schema([("part", pa.int64()), ("block", pa.int32()), *((n, pa.binary()) for n in ("context", "ids", "before", "after"))])
@@ -221,8 +225,8 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {kinds[f.type]}" for f in schema)
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``df`` with an integer key: key, n_bytes, spans and kept.
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``df`` with an integer key: key, n_bytes, spans, kept and the columns in ``carry``.
 
     A byte goes if a string of 50 bytes around it also starts in a document
     with a smaller key. ``spans`` are the longest removed runs (byte offsets in
@@ -231,22 +235,25 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     text a repeat. Rows that repeat a key count as one document, so they are
     never repeats of each other. Other columns are ignored.
     """
-    texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
+    rest = F.struct(F.lit(None).cast("int").alias("_"), *(F.col(c) for c in carry)).alias("rest")
+    texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"), rest)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     parts = blocks * PARTS_PER_BLOCK
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
-    keyed = texts.where("id is not null").select("id", "text", block)
+    keyed = texts.where("id is not null").select("id", "text", "rest", block)
     summary = keyed.groupBy("block").applyInArrow(_summarise(parts), _ddl(_SUMMARY))
     answers = summary.groupBy("part").applyInArrow(_compare, "block int, repeated binary, asked binary")
     sent = keyed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_send(parts), _ddl(_SENT))
     found = sent.groupBy("part").applyInArrow(_sort, _ddl(_FOUND))
-    cut = keyed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_cut, _ddl(_CUT))
+    result = StructType([*StructType.fromDDL(_ddl(_CUT)), keyed.schema["rest"]])
+    cut = keyed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_cut, result)
     whole = texts.where("id is null").select(
         "id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"),
         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("kept"),
+        "rest",
     )
     kind = df.schema[key].dataType
-    return cut.union(whole).select(F.col("id").cast(kind).alias(key), "n_bytes", "spans", "kept")
+    return cut.union(whole).select(F.col("id").cast(kind).alias(key), "n_bytes", "spans", "kept", *(f"rest.{c}" for c in carry))
