@@ -13,6 +13,8 @@ of the same pass even when one group holds a third of all rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,11 +63,13 @@ def global_row_number(
         return ranked.withColumn(name, F.col("_global")).drop("_pid", "_local", "_offset", "_global")
     # Start of each group: the smallest global position of its rows. The group
     # table is small when groups are few, and Spark broadcasts it by measured size.
-    starts = ranked.groupBy(*group_cols).agg(F.min("_global").alias("_start"))
+    # Rows with a null key form a group too, so the join compares nulls as equal.
+    starts = ranked.groupBy(*[F.col(c).alias(f"_of_{c}") for c in group_cols]).agg(F.min("_global").alias("_start"))
+    same_group = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group_cols])
     return (
-        ranked.join(starts, group_cols, "left")
+        ranked.join(starts, same_group, "left")
         .withColumn(name, F.col("_global") - F.col("_start") + 1)
-        .drop("_pid", "_local", "_offset", "_global", "_start")
+        .drop("_pid", "_local", "_offset", "_global", "_start", *[f"_of_{c}" for c in group_cols])
     )
 
 

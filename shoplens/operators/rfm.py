@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ntile_bucket, quantile_bucket, rfm_code, segment_label
+from shoplens.operators.customers import CLEAN_CTE, FEATURES_CTE
 from shoplens.operators.ranking import global_row_number
 
 SCORE_COLUMNS = ["r_score", "f_score", "m_score", "rfm_score"]
@@ -276,9 +277,9 @@ RFM_NTILE_SCORES_SQL = _ntile_sql()
 
 RFM_BY_COUNTRY_SQL = (
     "WITH "
-    + __import__("shoplens.operators.customers", fromlist=["x"]).CLEAN_CTE
+    + CLEAN_CTE
     + ", "
-    + __import__("shoplens.operators.customers", fromlist=["x"]).FEATURES_CTE
+    + FEATURES_CTE
     + """, ranked AS (
   SELECT *, count(*) OVER (PARTITION BY country) AS n,
          row_number() OVER (PARTITION BY country ORDER BY recency NULLS FIRST, customer_id) AS rr,

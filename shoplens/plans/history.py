@@ -74,9 +74,12 @@ def read_merged_lines(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def build_line_history(history: DataFrame, state_dir: str) -> None:
-    """Write the invoice-line history into the null partition; does nothing once written."""
+    """Write the invoice-line history into the null partition; does nothing once written.
+
+    Spark marks a finished write last, so what a stopped run left is replaced.
+    """
     spark = history.sparkSession
-    if _exists(spark, _path(state_dir, "lines")):
+    if _exists(spark, _path(state_dir, "lines/_SUCCESS")):
         return
     rows = history.select(
         *LINE_COLUMNS,
@@ -107,10 +110,10 @@ def merge_deliveries(deliveries: DataFrame, state_dir: str) -> None:
     new. Only the partitions of the delivered files are read and rewritten.
     """
     spark = deliveries.sparkSession
-    files = [r[0] for r in deliveries.select("file_name").distinct().collect()]
-    if not files:
+    files = deliveries.select(F.col("file_name").alias("source_file")).distinct()
+    if files.isEmpty():
         return
-    current = read_stored_lines(spark, state_dir).where(F.col("source_file").isin(files))
+    current = read_stored_lines(spark, state_dir).join(files, "source_file", "left_semi")
     incoming = _as_stored(feed.first_deliveries(deliveries))
     combined = feed.first_deliveries(
         current.unionByName(incoming).withColumnsRenamed(
@@ -197,15 +200,11 @@ def apply_delivery_batch(deliveries: DataFrame, state_dir: str) -> bool:
     pending = deliveries.join(applied, ["file_name", "landed_at"], "left_anti")
     batch = materialize(pending)
     keys = batch.select("file_name", "landed_at").distinct()
-    # Deliveries of one batch: a few rows per day of data.
-    key_rows = keys.collect()
-    if not key_rows:
+    if keys.isEmpty():
         return False
     merge_deliveries(batch, state_dir)
     stored = read_stored_lines(spark, state_dir).where(F.col("reject_reason").isNull())
-    own = F.broadcast(
-        keys.withColumnsRenamed({"file_name": "source_file", "landed_at": "source_landed_at"})
-    )
+    own = keys.withColumnsRenamed({"file_name": "source_file", "landed_at": "source_landed_at"})
     placed = stored.join(own, ["source_file", "source_landed_at"], "left_semi").select(*LINE_COLUMNS)
     others = stored.join(own, ["source_file", "source_landed_at"], "left_anti").select(*LINE_COLUMNS)
     delta = materialize(increments.new_clean_lines(placed, others))
@@ -215,10 +214,18 @@ def apply_delivery_batch(deliveries: DataFrame, state_dir: str) -> bool:
     return True
 
 
-def upsert_customer_totals(history: DataFrame, deliveries: DataFrame, state_dir: str, per: str = "day") -> DataFrame:
-    """Build from history once, then apply the deliveries in landing order, batched ``per`` day or delivery."""
+def upsert_customer_totals(history: DataFrame, deliveries: DataFrame, state_dir: str, per: str = "run") -> DataFrame:
+    """Build from history once, then apply the deliveries that wait.
+
+    ``per`` "run" takes all of them in one pass over the history. "day" and
+    "delivery" apply them in landing order, one batch each, as nightly runs
+    would; the totals are the same.
+    """
     spark = history.sparkSession
     build_customer_totals(history, state_dir)
+    if per == "run":
+        apply_delivery_batch(deliveries, state_dir)
+        return read_customer_totals(spark, state_dir)
     group = F.to_date("landed_at") if per == "day" else F.col("landed_at")
     # Deliveries already in the ledger need no slot; each slot checks again after a stop.
     ledger = spark.read.schema(_APPLIED_SCHEMA).parquet(_path(state_dir, f"applied/v={_latest_version(spark, state_dir)}"))
@@ -239,15 +246,18 @@ def upsert_customer_totals_job(spark: SparkSession, tables_dir: str, state_dir:
 # Clean lines by month -----------------------------------------------------------
 
 def write_clean_lines_by_month(clean: DataFrame, path: str, months: list | None = None) -> DataFrame:
-    """Write clean lines partitioned by ``order_month``, replacing only the months written.
+    """Write clean lines partitioned by ``order_month``.
 
-    With ``months`` (first days of months) only those months are written.
+    A full run replaces the whole table, so months that no longer have lines go
+    as well. With ``months`` (first days of months) only those of them that have
+    lines are replaced.
     Returns the table as read back.
     """
     out = clean.withColumn("order_month", month_start("invoice_date"))
+    options = {"partitionOverwriteMode": "static"}
     if months is not None:
-        out = out.where(F.col("order_month").isin(months))
-    out.write.options(**_DYNAMIC).mode("overwrite").partitionBy("order_month").parquet(path)
+        out, options = out.where(F.col("order_month").isin(months)), _DYNAMIC
+    out.write.options(**options).mode("overwrite").partitionBy("order_month").parquet(path)
     return clean.sparkSession.read.option("basePath", path).parquet(path).select(
         *[F.col(c) for c in clean.columns], F.col("order_month").cast("date")
     )

@@ -107,17 +107,21 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
 
     def strict(c: str, target: str):
         value = text(c)
-        parsed = F.trim(value).try_cast(target) if target != "timestamp_ntz" else F.try_to_timestamp(F.trim(value))
-        return F.when(value.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"unparsable {c}: "), value))).otherwise(parsed)
+        parsed = F.trim(value).try_cast(target)
+        lossy = parsed.isNull()
+        if target != "timestamp_ntz":
+            # More decimals than the target holds would be rounded away.
+            lossy |= F.trim(value).try_cast("decimal(38,12)") != parsed
+        return F.when(value.isNotNull() & lossy, F.raise_error(F.concat(F.lit(f"unparsable {c}: "), value))).otherwise(parsed)
 
     return raw.select(
         text("invoice_no").alias("invoice_no"),
         text("stock_code").alias("stock_code"),
         text("description").alias("description"),
-        strict("quantity", "decimal(20,4)").cast("int").alias("quantity"),
-        F.to_timestamp_ntz(strict("invoice_date", "timestamp_ntz")).alias("invoice_date"),
+        strict("quantity", "decimal(10,0)").cast("int").alias("quantity"),
+        strict("invoice_date", "timestamp_ntz").alias("invoice_date"),
         strict("unit_price", "decimal(12,2)").alias("unit_price"),
-        strict("customer_id", "decimal(20,4)").cast("long").alias("customer_id"),
+        strict("customer_id", "decimal(19,0)").cast("long").alias("customer_id"),
         text("country").alias("country"),
         strict("revenue", "decimal(18,2)").alias("revenue"),
     )
