@@ -83,7 +83,7 @@ class _Numbers(dict):
 
 
 def _packed(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
 
 
 def _unpacked(data: bytes) -> bytes:
