@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import cleaning, clustering, cohorts, customers, quality, rfm, summaries
 from shoplens.session import materialize, output_dir
 from shoplens.sources.sinks import write_audit, write_table
-from shoplens.sources.tables import read_invoice_lines
+from shoplens.sources.tables import read_invoice_lines, read_transactions_csv
 
 # Output folders written by the batch job, one per result.
 OUTPUTS = [
@@ -134,6 +134,12 @@ def retail_insight_batch_job(spark: SparkSession, tables_dir: str, out_dir: str
     return run_retail_insight(read_invoice_lines(spark, tables_dir), out_dir, n_init=n_init)
 
 
+def retail_insight_csv_job(spark: SparkSession, csv_path: str, out_dir: str, n_init: int = 20, fmt: str = "parquet") -> DataFrame:
+    """The batch job over headed CSV exports of the invoice lines, written into ``out_dir``."""
+    raw = materialize(read_transactions_csv(spark, csv_path))
+    return run_retail_insight(raw, out_dir, n_init=n_init, fmt=fmt)
+
+
 def project_summary_job(spark: SparkSession, tables_dir: str, n_init: int = 20) -> DataFrame:
     """The headline row alone, without writing any output."""
     return project_summary(analyse(read_invoice_lines(spark, tables_dir), n_init=n_init))

@@ -13,7 +13,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
     On a cluster, leave ``master`` to spark-submit and size
     ``shuffle_partitions`` so one partition stays well under executor memory
-    (about 128-256 MB of shuffle data each).
+    (about 128-256 MB of shuffle data each). Checkpoint files go when the
+    tables read from them are released; a session built elsewhere needs
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` for that.
     """
     return (
         SparkSession.builder.master(master)
@@ -25,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
