@@ -28,9 +28,8 @@ def _stacked_ranks(customers: DataFrame, keys: list[tuple], group_cols: list[str
     entries = []
     for i, key in enumerate(keys):
         v = key[1]
-        nulls_last = len(key) > 2 and key[2]
-        # Null values sort first unless the ordering asks for them last.
-        null_slot = F.when(v.isNull(), F.lit(1 if nulls_last else 0)).otherwise(F.lit(0 if nulls_last else 1))
+        # Null values sort first.
+        null_slot = v.isNotNull().cast("int")
         entries.append(F.struct(F.lit(i).alias("m"), null_slot.alias("z"), v.cast("decimal(38,2)").alias("v")))
     stacked = customers.select("customer_id", *group_cols, F.explode(F.array(*entries)).alias("e")).select(
         "customer_id", *group_cols, F.col("e.m").alias("_metric"), F.col("e.z").alias("_nulls"), F.col("e.v").alias("_value")
@@ -90,8 +89,8 @@ def rfm_ntile_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Equal-count tiles (SQL NTILE) of calendar recency (descending), frequency and monetary."""
     ranks = _stacked_ranks(
         metrics,
-        # Descending recency puts unknown recency last, as SQL's ORDER BY recency DESC does.
-        [("r", -F.col("recency"), True), ("f", F.col("frequency")), ("m", F.col("monetary"))],
+        # Unknown recency comes first, so customers without a date score lowest.
+        [("r", -F.col("recency")), ("f", F.col("frequency")), ("m", F.col("monetary"))],
         [],
     )
     scores = ranks.select(
@@ -234,7 +233,7 @@ rfm AS (
   SELECT customer_id, recency, frequency, monetary FROM metrics
 ), tiles AS (
   SELECT customer_id, recency, frequency, monetary,
-         ntile(5) OVER (ORDER BY recency DESC, customer_id)::INT AS r_score,
+         ntile(5) OVER (ORDER BY recency DESC NULLS FIRST, customer_id)::INT AS r_score,
          ntile(5) OVER (ORDER BY frequency, customer_id)::INT AS f_score,
          ntile(5) OVER (ORDER BY monetary, customer_id)::INT AS m_score
   FROM rfm
