@@ -135,9 +135,14 @@ def retail_insight_batch_job(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def retail_insight_csv_job(spark: SparkSession, csv_path: str, out_dir: str, n_init: int = 20, fmt: str = "parquet") -> DataFrame:
-    """The batch job over headed CSV exports of the invoice lines, written into ``out_dir``."""
+    """The batch job over headed CSV exports of the invoice lines, written into ``out_dir``.
+
+    All lines are loaded first, so a value that would lose content ends the job
+    before anything is written. Returns the loaded lines.
+    """
     raw = materialize(read_transactions_csv(spark, csv_path))
-    return run_retail_insight(raw, out_dir, n_init=n_init, fmt=fmt)
+    run_retail_insight(raw, out_dir, n_init=n_init, fmt=fmt)
+    return raw
 
 
 def project_summary_job(spark: SparkSession, tables_dir: str, n_init: int = 20) -> DataFrame:

@@ -76,8 +76,11 @@ def read_stock_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stock_catalog")
 
 
-# Text tokens an export writes for a missing value (compared case-insensitively).
-MISSING_TOKENS = ["", "na", "null", "nan"]
+# What spreadsheet and data-frame tools write for a missing value, besides an empty field.
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "<NA>", "N/A", "n/a", "NA", "NULL", "null", "NaN", "-NaN", "nan", "-nan", "None",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
 
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -85,11 +88,14 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Accepts either the shop's snake_case header or the original export's
     CamelCase one (``InvoiceNo``, ``StockCode``, ...). Every field is read as
-    text first: missing-value tokens become null, ids written as ``10001.0``
-    are accepted, and a value that does not parse fails the read instead of
-    silently turning into null.
+    text first: fields that are exactly a missing-value token become null, other
+    text stays as it is, ids written as ``10001.0`` are accepted, and a value
+    that does not parse fails the read instead of silently turning into null.
+
+    Quotes inside a field are doubled, and quoted fields may hold line breaks. So
+    a file is read by one task: export large tables as many files.
     """
-    raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
+    raw = spark.read.options(header=True, mode="FAILFAST", multiLine=True, escape='"').csv(path)
     renames = {
         "invoiceno": "invoice_no",
         "stockcode": "stock_code",
@@ -102,11 +108,10 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
         raw = raw.withColumnRenamed(c, renames.get(key, key))
 
     def text(c: str):
-        trimmed = F.trim(F.col(c))
-        return F.when(F.lower(trimmed).isin(MISSING_TOKENS), F.lit(None)).otherwise(F.col(c))
+        return F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c))
 
     def strict(c: str, target: str):
-        value = text(c)
+        value = F.when(~F.trim(c).isin(MISSING_TOKENS), F.col(c))
         parsed = F.trim(value).try_cast(target)
         lossy = parsed.isNull()
         if target != "timestamp_ntz":

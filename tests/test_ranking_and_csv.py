@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import global_row_number
+from shoplens.sources.sinks import write_table
 from shoplens.sources.tables import read_transactions_csv
 
 HEADER = "invoice_no,stock_code,description,quantity,invoice_date,unit_price,customer_id,country,revenue\n"
@@ -43,3 +45,15 @@ def test_csv_values_that_would_be_rounded_fail(spark, scratch, quantity, price):
     path = _csv(scratch, "lossy.csv", f"100000001,P00001,cup,{quantity},2024-03-11 02:30:00,{price},7,France,3.00")
     with pytest.raises(Exception, match="unparsable"):
         read_transactions_csv(spark, path).collect()
+
+
+def test_csv_text_survives(spark, scratch):
+    texts = ['a "quoted" cup', "back\\slash", 'end\\"', "two\nlines", "two\r\nlines", "two\rlines", " blanks ", "NAN", "naïve ☕", "a,b", "'", "none", '"']
+    gone = ["", "#N/A", "NULL", "nan", "None"]
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(texts + gone)], "quantity int, description string")
+    for column, kind in {"invoice_no": "string", "stock_code": "string", "invoice_date": "timestamp_ntz", "unit_price": "decimal(12,2)",
+                         "customer_id": "long", "country": "string", "revenue": "decimal(18,2)"}.items():
+        lines = lines.withColumn(column, F.lit(None).cast(kind))
+    write_table(lines, f"{scratch}/texts", fmt="csv")
+    found = {r["quantity"]: r["description"] for r in read_transactions_csv(spark, f"{scratch}/texts").collect()}
+    assert found == dict(enumerate(texts + [None] * len(gone)))
