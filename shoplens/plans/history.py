@@ -11,6 +11,8 @@ Plain Parquet folders, so no table format beyond Spark's own is needed:
   partitions of the files it touches, from their current rows plus the new
   copies, with dynamic partition overwrite; so merging the same or
   overlapping deliveries again, in any order, leaves the table as it was.
+  The new partitions are first written to ``<state>/merging``; a merge that
+  stopped while replacing is finished from there before the next one.
 * **Customer totals** (``<state>/totals/v=N``) with a ledger of applied
   deliveries (``<state>/applied/v=N``) written after the totals; a version
   counts only once its ledger exists, so a stop at any point resumes from
@@ -110,6 +112,8 @@ def merge_deliveries(deliveries: DataFrame, state_dir: str) -> None:
     new. Only the partitions of the delivered files are read and rewritten.
     """
     spark = deliveries.sparkSession
+    if _exists(spark, _path(state_dir, "merging/_SUCCESS")):
+        _replace_files(spark, state_dir)
     files = deliveries.select(F.col("file_name").alias("source_file")).distinct()
     if files.isEmpty():
         return
@@ -120,11 +124,18 @@ def merge_deliveries(deliveries: DataFrame, state_dir: str) -> None:
             {"source_file": "file_name", "source_line": "line_no", "source_landed_at": "landed_at"}
         )
     ).withColumnsRenamed({"file_name": "source_file", "line_no": "source_line", "landed_at": "source_landed_at"})
-    # The rewritten partitions are read by this same plan: cut the lineage first.
-    combined = materialize(combined.repartition("source_file", "source_line"))
-    combined.select(*[f.name for f in _LINES_SCHEMA.fields]).write.options(**_DYNAMIC).mode(
-        "overwrite"
-    ).partitionBy("source_file").parquet(_path(state_dir, "lines"))
+    # Rebalancing packs small files' lines together and splits those of large ones.
+    combined = combined.select(*[f.name for f in _LINES_SCHEMA.fields]).hint("rebalance", "source_file")
+    combined.write.mode("overwrite").parquet(_path(state_dir, "merging"))
+    _replace_files(spark, state_dir)
+
+
+def _replace_files(spark: SparkSession, state_dir: str) -> None:
+    """Put the partitions waiting in ``merging`` in place; doing so twice gives the same table."""
+    merging = _path(state_dir, "merging")
+    waiting = spark.read.schema(_LINES_SCHEMA).parquet(merging)
+    waiting.write.options(**_DYNAMIC).mode("overwrite").partitionBy("source_file").parquet(_path(state_dir, "lines"))
+    spark.createDataFrame([], _LINES_SCHEMA).write.mode("overwrite").parquet(merging)
 
 
 def merge_feed_into_lines(history: DataFrame, deliveries: DataFrame, state_dir: str) -> DataFrame:
@@ -249,8 +260,8 @@ def write_clean_lines_by_month(clean: DataFrame, path: str, months: list | None
     """Write clean lines partitioned by ``order_month``.
 
     A full run replaces the whole table, so months that no longer have lines go
-    as well. With ``months`` (first days of months) only those of them that have
-    lines are replaced.
+    as well. With ``months`` (first days of months) only those are replaced, and
+    emptied where no lines are left.
     Returns the table as read back.
     """
     out = clean.withColumn("order_month", month_start("invoice_date"))
@@ -258,6 +269,10 @@ def write_clean_lines_by_month(clean: DataFrame, path: str, months: list | None
     if months is not None:
         out, options = out.where(F.col("order_month").isin(months)), _DYNAMIC
     out.write.options(**options).mode("overwrite").partitionBy("order_month").parquet(path)
+    if months is not None:
+        filled = {r["order_month"] for r in out.select("order_month").distinct().collect()}
+        for month in set(months) - filled:
+            clean.limit(0).write.mode("overwrite").parquet(f"{path}/order_month={month}")
     return clean.sparkSession.read.option("basePath", path).parquet(path).select(
         *[F.col(c) for c in clean.columns], F.col("order_month").cast("date")
     )
