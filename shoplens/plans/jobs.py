@@ -13,12 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (
+    baskets,
     cleaning,
     clustering,
     cohorts,
     customers,
     orders,
+    propensity,
     quality,
+    returns,
     rfm,
     snapshots,
     summaries,
@@ -171,6 +174,19 @@ def approx_order_value_quantiles(spark, tables_dir):
     return orders.approx_order_value_quantiles(orders.order_totals(_valid(spark, tables_dir)))
 
 
+def products_bought_together(spark, tables_dir, min_orders: int = 5):
+    return baskets.products_bought_together(_clean(spark, tables_dir), min_orders)
+
+
+def match_returns_to_sales(spark, tables_dir):
+    return returns.match_returns_to_sales(_raw(spark, tables_dir))
+
+
+def repurchase_propensity(spark, tables_dir, cutoff: dt.datetime = propensity.DEFAULT_CUTOFF,
+                          horizon: dt.timedelta = propensity.DEFAULT_HORIZON):
+    return propensity.repurchase_propensity(_clean(spark, tables_dir), cutoff, horizon)
+
+
 # Cohorts ------------------------------------------------------------------
 
 def active_months(spark, tables_dir):
