@@ -18,6 +18,8 @@ from shoplens.session import output_dir
 #: Below this probability no known language fits a text.
 MIN_LANGUAGE_SCORE = 0.35
 SECRET_MARK = "[secret]"
+#: Near copies share at least this percentage of their shingles of five words.
+SHARED_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    marks = minhash_dedup.near_duplicates(docs)
+    marks = minhash_dedup.near_duplicates(docs, percent=SHARED_PERCENT, band_rows=5)
     return docs.join(marks.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -39,17 +41,20 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Characters that a cut divides go with it.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = suffix_dedup.remove_repeats(docs.withColumn("_null", F.when(F.col("text").isNull(), True)), carry=[*others, "_null"])
+    # One column holds all others, so their names cannot clash with those of the result.
+    carried = {"without_text": F.col("text").isNull()} | ({"others": F.struct(*others)} if others else {})
+    cut = suffix_dedup.remove_repeats(docs.select("doc_id", "text", *(c.alias(n) for n, c in carried.items())), carry=list(carried))
     whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.size("spans") > 0, whole).when(F.col("_null").isNull(), F.col("kept").cast("string"))
+    text = F.when(F.size("spans") > 0, whole).when(~F.col("without_text"), F.col("kept").cast("string"))
     left = cut.where((F.col("n_bytes") == 0) | (F.octet_length("kept") > 0))
-    return left.withColumn("text", text).select(docs.columns)
+    own = {"doc_id": F.col("doc_id"), "text": text}
+    return left.select(*(own.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
     found = secret_scan.scan_secrets(docs.select(F.struct("*").alias("row"), "text"), key="row", mark=SECRET_MARK)
-    return found.select(*(F.col("redacted" if c == "text" else f"row.{c}").alias(c) for c in docs.columns))
+    return found.select(*(F.col("redacted" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

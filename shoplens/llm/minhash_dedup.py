@@ -30,8 +30,8 @@ from shoplens.session import materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-#: Pairs at the threshold share no band with a probability of 0.000007.
-BANDS, BAND_ROWS = 25, 6
+#: Values in a signature and, by default, in a band of it. Pairs at the threshold share no band with a probability of 0.000007.
+VALUES, BAND_ROWS = 150, 6
 MISS_PROBABILITY = 1e-6
 #: Limits of a group that one task compares: shingles and members.
 TILE_SHINGLES, TILE_MEMBERS = 4_000_000, 1000
@@ -39,8 +39,8 @@ TILE_SHINGLES, TILE_MEMBERS = 4_000_000, 1000
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _seeds = np.random.default_rng(11)
-_FACTORS = _seeds.integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _seeds.integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32)
+_FACTORS = _seeds.integers(0, 1 << 32, VALUES, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _seeds.integers(0, 1 << 32, VALUES, dtype=np.uint32)
 
 
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -67,9 +67,9 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.min(parts, axis=0)
 
 
-def band_keys(values: np.ndarray) -> list[int]:
+def band_keys(values: np.ndarray, band_rows: int = BAND_ROWS) -> list[int]:
     """One signed 64-bit key for each band."""
-    rows = values.reshape(BANDS, BAND_ROWS)
+    rows = values.reshape(-1, band_rows)
     return [xxhash.xxh3_64_intdigest(row.tobytes(), i) - (1 << 63) for i, row in enumerate(rows)]
 
 
@@ -122,7 +122,7 @@ def link_members(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[i
     return links
 
 
-def _sketches(df: DataFrame, key: str, text: str) -> DataFrame:
+def _sketches(df: DataFrame, key: str, text: str, band_rows: int) -> DataFrame:
     schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +132,7 @@ def _sketches(df: DataFrame, key: str, text: str) -> DataFrame:
                     shingles = shingle_set(value.as_py())
                     if len(shingles):
                         same = xxhash.xxh3_128_digest(shingles.tobytes())
-                        yield key_, len(shingles), same, band_keys(signature(shingles))
+                        yield key_, len(shingles), same, band_keys(signature(shingles), band_rows)
                     else:
                         yield key_, 0, None, None
 
@@ -191,17 +191,21 @@ def _verified_links(df: DataFrame, tiles: DataFrame, key: str, text: str, percen
     return members.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a bigint, b bigint")
 
 
-def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+def near_duplicates(
+    df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT, band_rows: int = BAND_ROWS
+) -> DataFrame:
     """One row per row of ``df``: key, n_shingles, component_id and kept.
 
     Two documents are linked when their shingle sets have a Jaccard similarity
-    of at least ``percent`` / 100. ``component_id`` is the smallest integer key
+    of at least ``percent`` / 100. Lower thresholds need shorter bands: with 5
+    values in a band, pairs at 80 percent are missed as rarely as those at 85
+    percent with 6. ``band_rows`` must divide ``VALUES``. ``component_id`` is the smallest integer key
     reachable over links, and the document with that key is the one to keep. A
     text without words (or null) is linked with nothing. A row without a key
     has no component and is kept. Keys must be unique; rows that repeat a key
     are taken as one document and marked alike. Other columns are ignored.
     """
-    sketches = materialize(_sketches(df, key, text))
+    sketches = materialize(_sketches(df, key, text, band_rows))
     firsts = (
         sketches.where("same is not null and id is not null")
         .groupBy("same")
