@@ -6,7 +6,8 @@ form are found by their randomness: over each long run of key characters a
 window slides one character at a time, its Shannon entropy kept up to date from
 the counts of the character that enters and the one that leaves. Each character
 class has its own threshold, as hexadecimal digits carry less entropy than
-base-64 ones. Strings on the allow list are not reported.
+base-64 ones. Where a run touches a known form, the window slides over the parts
+outside it. Strings on the allow list are not reported.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Character class, and the entropy in bits at which a window of that class looks random.
 CLASS_THRESHOLDS = (("0123456789", 3.1), ("0123456789abcdefABCDEF", 3.2), ("", 3.8))
-#: Harmless strings that look random: plain words, numbers, UUIDs, dates and documented placeholders.
+#: Harmless strings that look random: plain words, dates and times, UUIDs and documented placeholders.
 ALLOWED = (
     r"[A-Za-z_=-]+",
-    r"[0-9_=-]+",
+    r"(19|20)[0-9]{2}([_-]?[0-9]{2}){2}([T_-]?[0-9]{2}([_-]?[0-9]{2}){1,2}([_-]?[0-9]{3,9})?)?([_-]+(19|20)[0-9]{2}([_-]?[0-9]{2}){2})?",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r".*(EXAMPLE|example|xxxx|XXXX|placeholder).*",
 )
@@ -82,17 +83,30 @@ def _threshold(run: str) -> float:
     return next(limit for chars, limit in CLASS_THRESHOLDS if not chars or not run.strip(chars))
 
 
+def _outside(start: int, end: int, spans: Sequence[Span]) -> Iterator[tuple[int, int]]:
+    """The parts of a stretch that no span covers; the spans are sorted by start."""
+    for _, a, b in spans:
+        if a >= end:
+            break
+        if a > start:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[Span]:
     """All spans of one text, by start and then kind; random strings inside a known form are not repeated."""
     if not text:
         return []
-    spans = known_forms(text)
+    known = sorted(known_forms(text), key=lambda s: s[1])
+    spans = list(known)
     for m in _CANDIDATE.finditer(text):
-        if allowed and allowed.fullmatch(m[0]):
-            continue
-        if any(start < m.end() and m.start() < end for _, start, end in spans):
-            continue
-        spans += [("entropy", m.start() + a, m.start() + b) for a, b in random_windows(m[0], _threshold(m[0]))]
+        for start, end in _outside(*m.span(), known):
+            part = text[start:end]
+            if len(part) < WINDOW or (allowed and allowed.fullmatch(part)):
+                continue
+            spans += [("entropy", start + a, start + b) for a, b in random_windows(part, _threshold(part))]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
