@@ -2,8 +2,8 @@
 
 Every address is split into host and path. A rule for the host (or a parent
 domain) and a path prefix decides where one fits, the longest first. All other
-addresses are judged by the words in host and path: an Aho-Corasick automaton
-finds every vocabulary term in one pass, a term counts only when no letter or
+addresses are judged by the words anywhere in them, query string and fragment
+included and percent signs decoded: an Aho-Corasick automaton finds every vocabulary term in one pass, a term counts only when no letter or
 digit touches it, and the address is blocked when the weights of its distinct
 terms reach 1. A strict term weighs 1, so one is enough; soft terms
 weigh less, so several different ones are needed.
@@ -12,6 +12,7 @@ weigh less, so several different ones are needed.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -91,8 +92,8 @@ def judge_urls(
 
     ``rules`` are (host, path prefix, "allow" or "block"), with hosts in lower
     case; a rule covers its host and all subdomains. ``terms`` maps lower-case
-    terms to weights. A null or malformed address has no host, path, rule or
-    terms and is allowed. Other columns of ``df`` are
+    terms to weights. An address without ``://`` has no host, path or rule and is
+    judged by its terms alone; a null one is allowed. Other columns of ``df`` are
     ignored, repeated keys give repeated rows.
     """
     terms = dict(terms)
@@ -104,7 +105,7 @@ def judge_urls(
             rows = []
             for address in batch.column(1).to_pylist():
                 host, path = split_url(address)
-                found = sorted(_distinct_terms(words, (host + path).translate(_UPPER_TO_LOWER))) if terms else []
+                found = sorted(_distinct_terms(words, unquote(address or "").translate(_UPPER_TO_LOWER))) if terms else []
                 weight = sum(terms[t] for t in found)
                 rule, verdict = lookup.match(host, path) or (None, "block" if weight >= 1 else "allow")
                 rows.append((host, path, rule, verdict, found, float(weight)))
