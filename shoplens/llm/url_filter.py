@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame
 STRICT_TERMS = (
     "porn", "porno", "xxx", "hentai", "casino", "escort", "viagra", "cialis", "warez", "phishing", "malware", "spam",
 )
-#: Terms that also occur on harmless sites; two different ones block.
+#: Terms that also occur on harmless sites; two different ones block. Common words of
+#: clean addresses and their parameters (track, click, win) are no sign and not listed.
 SOFT_TERMS = (
-    "adult", "sex", "nude", "dating", "bet", "bets", "betting", "free", "win", "poker", "slots", "lottery", "pills",
-    "pharmacy", "cheap", "drugs", "loan", "loans", "crack", "torrent", "ads", "track", "farm", "x", "click", "popup",
+    "adult", "sex", "nude", "naked", "erotic", "dating", "bet", "bets", "betting", "gambling", "jackpot", "roulette",
+    "free", "poker", "slots", "lottery", "pills", "pharmacy", "cheap", "steroids", "payday", "loans", "crack", "keygen",
+    "torrent",
 )
 DEFAULT_TERMS = {**dict.fromkeys(SOFT_TERMS, 0.5), **dict.fromkeys(STRICT_TERMS, 1.0)}
 
