@@ -30,9 +30,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    A row delivered again with the same id and text is kept once, and so is each text among rows without an id.
+    """
     marks = minhash_dedup.near_duplicates(docs, percent=SHARED_PERCENT, band_rows=5)
-    return docs.join(marks.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(marks.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return left.dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -55,6 +55,13 @@ def test_each_stage_does_its_part(spark, scratch, documents):
     assert ids["packing"] == ids["secrets"]
 
 
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(1, "one text", "a"), (1, "one text", "b"), (1, "another text", "a"), (None, "no id", "a"), (None, "no id", "a"), (None, "else", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "else"), (0, "no id"), (1, "another text"), (1, "one text")]
+
+
 def test_stages_take_tables_without_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
