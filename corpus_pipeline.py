@@ -23,8 +23,13 @@ SHARED_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters, or in none of the languages that the table has labels for."""
+    """Drop documents without letters, or in none of the languages that the table has labels for.
+
+    Without any label no language is known, and every document with a letter is kept.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.predict_language(docs.select(F.struct("*").alias("row"), "text"), model, key="row")
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 

@@ -62,6 +62,11 @@ def test_repeated_rows_are_kept_once(spark):
     assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "else"), (0, "no id"), (1, "another text"), (1, "one text")]
 
 
+def test_documents_without_any_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "é", None), (3, "12 !", None), (4, None, None)], "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_stages_take_tables_without_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
