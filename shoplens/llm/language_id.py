@@ -132,11 +132,15 @@ def _document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def _sample(labelled: DataFrame, languages: list[str], sizes: dict[str, int], size: int) -> list[tuple]:
-    """Sparse vectors of about ``size`` texts, as many from each language, chosen by a hash of the text."""
+    """Sparse vectors of about ``size`` different texts, as many from each language, chosen by a hash of the text.
+
+    ``sizes`` counts the different texts of each language.
+    """
     each = max(1, size // max(1, len(languages)))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, each / sizes[lang]))])
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.where(draw < share[F.col("lang")]).select("text", "lang")
+    # Copies are drawn together, so one of each is taken after the draw.
+    chosen = labelled.where(draw < share[F.col("lang")]).select("text", "lang").dropDuplicates(["text", "lang"])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,8 +168,8 @@ def fit_language_model(df: DataFrame, text: str = "text", lang: str = "lang", sa
     ``und``. A single language is predicted for every text with a letter.
     """
     labelled = df.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    top = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    sizes = {row["lang"]: row["count"] for row in top}
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = {row["lang"]: row["texts"] for row in counts.orderBy(F.desc("rows"), "lang").limit(MAX_LANGUAGES).collect()}
     languages = sorted(sizes)
     texts, seen = _document_frequencies(labelled.select("text")) if languages else (0, np.zeros(BUCKETS, np.int64))
     idf = (np.log((1 + texts) / (1 + seen)) + 1).astype(np.float32)
