@@ -14,6 +14,7 @@ from shoplens.llm import (
     minhash_dedup,
     packing,
     passage_dedup,
+    prefix_forest,
     secret_scan,
     suffix_dedup,
     topk_search,
@@ -121,3 +122,8 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     return topk_search.top_matches(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def nearest_found_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors that a forest of hash prefixes finds for every twentieth embedding."""
+    return prefix_forest.nearest_found(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
