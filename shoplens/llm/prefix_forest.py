@@ -20,23 +20,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from shoplens.llm.vectors import as_matrix, is_finite
 
 TREES = 32
-BITS = 64
+BITS = 32
 SHARD_ROWS = 16_384
 #: Highest probability that a vector as near as the last one reported was not looked at.
 MISS_PROBABILITY = 0.05
 
-_ONE = np.uint64(1)
 #: For each prefix length, the bits behind the prefix.
-_TAILS = np.array([(1 << (BITS - depth)) - 1 for depth in range(BITS + 1)], np.uint64)
+_TAILS = np.array([(1 << (BITS - depth)) - 1 for depth in range(BITS + 1)], np.uint32)
 
 
 def _packed(signs: np.ndarray) -> np.ndarray:
-    """One 64-bit number for the last axis of booleans, the first bit on top."""
-    return np.packbits(signs, axis=-1).view(">u8")[..., 0].astype(np.uint64)
+    """One number for the last axis of booleans, the first bit on top."""
+    return np.packbits(signs, axis=-1).view(">u4")[..., 0].astype(np.uint32)
 
 
 class PrefixForest:
@@ -44,7 +44,7 @@ class PrefixForest:
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, trees: int = TREES, seed: int = 5):
         self.vectors, self.ids, self.trees = vectors, ids, trees
-        lengths = np.linalg.norm(vectors, axis=1)
+        lengths = np.linalg.norm(vectors.astype(float), axis=1)
         self.longest = lengths.max()
         # A further component makes all vectors equally long, so that angles order them as inner products do.
         rest = np.sqrt(np.maximum(0, 1 - (lengths / self.longest) ** 2))
@@ -74,30 +74,37 @@ class PrefixForest:
         for q, query in enumerate(queries):
             seen = self.ids == own[q]
             rows, scores = np.zeros(0, np.int64), np.zeros(0)
-            # The longest prefix that any tree shares with the query.
-            depth = int(np.flatnonzero((high[q] > low[q]).any(axis=1))[-1])
-            left = right = low[q, depth]
-            while True:
-                fresh = self._between(low[q, depth], left, right, high[q, depth])
+            # The longest prefix that is shared often enough for k vectors, besides the query itself in each tree.
+            shared = (high[q] - low[q]).sum(axis=1) >= k + self.trees
+            longest = int(shared.sum()) - 1 if shared[0] else 0
+            left = right = low[q, longest]
+            for depth in range(longest, -1, -1):
+                fresh = np.zeros(len(seen), bool)
+                fresh[self._between(low[q, depth], left, right, high[q, depth])] = True
+                fresh &= ~seen
+                seen |= fresh
                 left, right = low[q, depth], high[q, depth]
-                fresh = np.unique(fresh[~seen[fresh]])
-                if len(fresh):
-                    seen[fresh] = True
-                    rows, scores = np.append(rows, fresh), np.append(scores, self.vectors[fresh] @ query)
-                    best = np.lexsort((self.ids[rows], -scores))[:k]
-                    rows, scores = rows[best], scores[best]
-                if depth == 0 or (len(rows) == k and self._missed(scores[-1] / lengths[q], depth) <= miss):
+                rows, scores = self._best(rows, scores, np.flatnonzero(fresh), query, lengths[q], k)
+                if len(rows) == k and self._missed(scores[-1] / lengths[q], depth) <= miss:
                     break
-                depth -= 1
             for row, score in zip(rows, scores):
                 yield int(own[q]), int(self.ids[row]), float(score)
 
+    def _best(self, rows: np.ndarray, scores: np.ndarray, fresh: np.ndarray, query: np.ndarray, length: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best of known and fresh vectors. Scores in the precision of the vectors say which fresh ones need an exact score."""
+        rough = self.vectors[fresh] @ query.astype(self.vectors.dtype)
+        if len(rows) + len(fresh) > k:
+            slack = len(query) * np.finfo(self.vectors.dtype).eps * length * self.longest
+            fresh = fresh[rough >= np.partition(np.append(scores, rough), -k)[-k] - 2 * slack]
+        rows, scores = np.append(rows, fresh), np.append(scores, self.vectors[fresh].astype(float) @ query)
+        best = np.lexsort((self.ids[rows], -scores))[:k]
+        return rows[best], scores[best]
+
     def _between(self, low: np.ndarray, left: np.ndarray, right: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The vectors on both sides of the part of each tree that has been looked at."""
         sizes = np.concatenate([left - low, high - right])
-        tree = np.repeat(np.tile(np.arange(self.trees), 2), sizes)
-        begins = np.repeat(np.concatenate([low, right]) - (np.cumsum(sizes) - sizes), sizes)
-        return self.order[tree, begins + np.arange(len(tree))]
+        begins = np.concatenate([low, right]) + np.tile(np.arange(self.trees), 2) * len(self.ids)
+        return self.order.ravel()[np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
     def _missed(self, score: float, depth: int) -> float:
         """Probability that a vector with this score for a query of length 1 shares no prefix with it in any tree."""
@@ -138,9 +145,10 @@ def nearest_found(
     with the smallest vector counts. Other columns are ignored.
     """
     valid = df.where(is_finite(vector) & F.exists(vector, lambda x: x != 0) & F.col(key).isNotNull())
+    precision = "array<float>" if df.schema[vector].dataType == ArrayType(FloatType()) else "array<double>"
     rows = valid.select(
         F.col(key).cast("bigint").alias("id"),
-        F.col(vector).cast("array<double>").alias("vector"),
+        F.col(vector).cast(precision).alias("vector"),
         F.size(vector).alias("size"),
         F.coalesce(is_query, F.lit(False)).alias("asks"),
     )
@@ -165,7 +173,7 @@ def nearest_found(
                 ids, vectors = _unique(pa.Table.from_batches(held))
                 forest, held = PrefixForest(vectors, ids), []
             if forest:
-                found = list(forest.nearest(as_matrix(pa.Table.from_batches([rows])["vector"]), rows.column("id").to_numpy(), k, miss))
+                found = list(forest.nearest(as_matrix(pa.Table.from_batches([rows])["vector"]).astype(float), rows.column("id").to_numpy(), k, miss))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found) if found else [[]] * 3, match)], schema=match)
 
     sides = searched.union(asked).repartition("size", "shard").sortWithinPartitions("size", "shard", "asks")
