@@ -20,16 +20,14 @@ SCORE_COLUMNS = ["r_score", "f_score", "m_score", "rfm_score"]
 
 
 def _stacked_ranks(customers: DataFrame, keys: list[tuple], group_cols: list[str]) -> DataFrame:
-    """Rank customers by each (name, sort value[, nulls last]) ordering in one sort.
+    """Rank customers by each (name, sort value[, nulls last]) ordering in one sort; nulls come first by default.
 
     Returns customer_id, the group columns and, per ordering, ``<name>_rank``
     plus ``_n``, the customer count of the group.
     """
     entries = []
-    for i, key in enumerate(keys):
-        v = key[1]
-        # Null values sort first.
-        null_slot = v.isNotNull().cast("int")
+    for i, (_, v, *nulls_last) in enumerate(keys):
+        null_slot = (v.isNull() if any(nulls_last) else v.isNotNull()).cast("int")
         entries.append(F.struct(F.lit(i).alias("m"), null_slot.alias("z"), v.cast("decimal(38,2)").alias("v")))
     stacked = customers.select("customer_id", *group_cols, F.explode(F.array(*entries)).alias("e")).select(
         "customer_id", *group_cols, F.col("e.m").alias("_metric"), F.col("e.z").alias("_nulls"), F.col("e.v").alias("_value")
@@ -57,11 +55,12 @@ def score_customers(customers: DataFrame, group_cols: list[str] | None = None, b
 
     Recency ranks ascending and its score is reversed, so the most recent
     customers score 5 and, among equal recencies, the lower id scores higher.
+    Customers without a date come last.
     """
     group_cols = group_cols or []
     ranks = _stacked_ranks(
         customers,
-        [("r", F.col("recency")), ("f", F.col("frequency")), ("m", F.col("monetary"))],
+        [("r", F.col("recency"), True), ("f", F.col("frequency")), ("m", F.col("monetary"))],
         group_cols,
     )
     return ranks.select(
@@ -132,6 +131,8 @@ def approx_rfm_scores(features: DataFrame, bins: int = 5, accuracy: int = 10000)
     """
     metrics = {"r": "recency", "f": "frequency", "m": "monetary"}
     vals = features.select("customer_id", *[F.col(c).cast("double").alias(k) for k, c in metrics.items()])
+    # Customers without a date come after all others.
+    vals = vals.fillna({"r": 1e18})
     n = vals.count()
     if n <= 1:
         return vals.select(
@@ -205,7 +206,7 @@ def scores_sql(source: str) -> str:
     return f"""
 ranked AS (
   SELECT *, count(*) OVER () AS n,
-         row_number() OVER (ORDER BY recency NULLS FIRST, customer_id) AS rr,
+         row_number() OVER (ORDER BY recency NULLS LAST, customer_id) AS rr,
          row_number() OVER (ORDER BY frequency NULLS FIRST, customer_id) AS fr,
          row_number() OVER (ORDER BY monetary NULLS FIRST, customer_id) AS mr
   FROM {source}
@@ -281,7 +282,7 @@ RFM_BY_COUNTRY_SQL = (
     + FEATURES_CTE
     + """, ranked AS (
   SELECT *, count(*) OVER (PARTITION BY country) AS n,
-         row_number() OVER (PARTITION BY country ORDER BY recency NULLS FIRST, customer_id) AS rr,
+         row_number() OVER (PARTITION BY country ORDER BY recency NULLS LAST, customer_id) AS rr,
          row_number() OVER (PARTITION BY country ORDER BY frequency NULLS FIRST, customer_id) AS fr,
          row_number() OVER (PARTITION BY country ORDER BY monetary NULLS FIRST, customer_id) AS mr
   FROM features

@@ -112,11 +112,18 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
 
     def strict(c: str, target: str):
         value = F.when(~F.trim(c).isin(MISSING_TOKENS), F.col(c))
-        parsed = F.trim(value).try_cast(target)
-        lossy = parsed.isNull()
-        if target != "timestamp_ntz":
+        tidy = F.trim(value)
+        parsed = tidy.try_cast(target)
+        if target == "timestamp_ntz":
+            # Spark would drop a zone and what is finer than a microsecond.
+            lossy = ~tidy.rlike(r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{1,6}0*)?)?)?$")
+        else:
             # More decimals than the target holds would be rounded away.
-            lossy |= F.trim(value).try_cast("decimal(38,12)") != parsed
+            scale = int(target.rstrip(")").split(",")[1])
+            exponent = tidy.rlike("[eE]")
+            rounded = (F.length(tidy) > 18) | (tidy.try_cast("decimal(38,18)") != parsed) | ((parsed == 0) & tidy.rlike("^[^eE]*[1-9]"))
+            lossy = F.when(exponent, F.coalesce(rounded, F.lit(True))).otherwise(tidy.rlike(rf"\.\d{{{scale}}}\d*[1-9]"))
+        lossy |= parsed.isNull()
         return F.when(value.isNotNull() & lossy, F.raise_error(F.concat(F.lit(f"unparsable {c}: "), value))).otherwise(parsed)
 
     return raw.select(

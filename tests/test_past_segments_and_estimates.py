@@ -44,7 +44,7 @@ def test_approximate_scores_differ_only_next_to_a_boundary(spark):
     assert len(found) == len(exact)
     n = len(exact)
     for score, value, steps in (("r_score", "recency", range(4, 0, -1)), ("f_score", "frequency", range(2, 6)), ("m_score", "monetary", range(2, 6))):
-        ordered = found.sort_values([value, "customer_id"], na_position="first").reset_index(drop=True)
+        ordered = found.sort_values([value, "customer_id"], na_position="last").reset_index(drop=True)
         assert ordered[score].is_monotonic_decreasing if score == "r_score" else ordered[score].is_monotonic_increasing
         starts = [ordered.index[ordered[f"{score}_exact"] == s][0] for s in steps]
         for place in ordered.index[ordered[score] != ordered[f"{score}_exact"]]:

@@ -40,13 +40,24 @@ def test_csv_times_do_not_pass_through_the_session_zone(spark, scratch):
     assert (row.invoice_date, row.quantity, row.customer_id) == (dt.datetime(2024, 3, 10, 2, 30), 2, 7)
 
 
-@pytest.mark.parametrize("quantity, price", [("2.7", "1.50"), ("2", "1.005")])
-def test_csv_values_that_would_be_rounded_fail(spark, scratch, quantity, price):
-    path = _csv(scratch, "lossy.csv", f"100000001,P00001,cup,{quantity},2024-03-11 02:30:00,{price},7,France,3.00")
+@pytest.mark.parametrize(
+    "quantity, price, time",
+    [("2.7", "1.50", "02:30"), ("2", "1.005", "02:30"), ("2", "1.0000000000001", "02:30"), ("2", "1e-30", "02:30"),
+     ("2", "1.50", "10:00:00+05:00"), ("2", "1.50", "10:00:00Z"), ("2", "1.50", "10:00:00.123456789")],
+)
+def test_csv_values_that_would_be_rounded_fail(spark, scratch, quantity, price, time):
+    path = _csv(scratch, "lossy.csv", f"100000001,P00001,cup,{quantity},2024-03-11 {time},{price},7,France,3.00")
     with pytest.raises(Exception, match="unparsable"):
         read_transactions_csv(spark, path).collect()
 
 
+def test_csv_numbers_without_loss_are_read(spark, scratch):
+    path = _csv(scratch, "exact.csv", "100000001,P00001,cup,2e1,2024-03-11T10:00:00.1234560,1.5000,7.0,France,1.25E2")
+    row = read_transactions_csv(spark, path).first()
+    assert (row.quantity, float(row.unit_price), float(row.revenue)) == (20, 1.5, 125)
+    assert row.invoice_date == dt.datetime(2024, 3, 11, 10, 0, 0, 123456)
+
+
 def test_csv_text_survives(spark, scratch):
     texts = ['a "quoted" cup', "back\\slash", 'end\\"', "two\nlines", "two\r\nlines", "two\rlines", " blanks ", "NAN", "naïve ☕", "a,b", "'", "none", '"']
     gone = ["", "#N/A", "NULL", "nan", "None"]
