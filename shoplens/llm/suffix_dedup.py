@@ -34,6 +34,8 @@ from shoplens.llm.suffix_array import repeats_last, suffix_array
 BLOCK_BYTES = 8_000_000
 #: Parts of the anchors, by gram, for each block of text.
 PARTS_PER_BLOCK = 2
+#: Bytes that go into one suffix array, beyond those around one anchor. Sorting takes about 40 times as much memory.
+PIECE_BYTES = 1_000_000
 
 _ALL = (1 << STARTS) - 1
 #: Ends each context among the bytes of a suffix array; no UTF-8 text has this byte.
@@ -140,27 +142,25 @@ def _send(parts: int):
 
 
 def _sort(group: pa.Table) -> pa.Table:
-    """Step 4: (block, context, starts), a bit for each repeated string of a context."""
+    """Step 4: (block, context, starts), a bit for each repeated string of a context.
+
+    Strings around different anchors have nothing to do with each other, so a part is sorted in pieces by anchor.
+    """
     context, ids = _column(group, "context", "<u8"), _column(group, "ids", "<i8")
-    left, size = (_column(group, c, "u1").astype(np.int64) for c in ("left", "size"))
+    left, size = (_column(group, c, "u1").astype(np.int32) for c in ("left", "size"))
+    data = _column(group, "bytes", "u1")
     block = _repeated(group, "block", "i4", "context", 8)
     found = np.zeros(len(context), np.uint64)
     if len(context):
-        # A stop follows each context, so a string that runs over its end equals none within another. Stops become 1.
-        of = np.repeat(np.arange(len(context)), size + 1)
-        begins = np.cumsum(size + 1) - size - 1
-        offset = np.arange(len(of)) - begins[of]
-        data = np.full(len(of), _STOP, np.uint8)
-        data[offset < size[of]] = _column(group, "bytes", "u1")
-        order = suffix_array(np.append((data.astype(np.uint16) + 2) % 256, 0))[1:]
-        run = np.cumsum(~repeats_last(data, order, SPAN))
-        run -= run[:1]
-        owner = of[order]
-        whole = offset[order] + SPAN <= size[owner]
-        least = np.minimum.reduceat(ids[owner], np.flatnonzero(np.diff(run, prepend=-1)))
-        hit = whole & (ids[owner] > least[run])
-        bits = np.uint64(1) << (BEFORE - left[owner] + offset[order])[hit].astype(np.uint64)
-        np.bitwise_or.at(found, owner[hit], bits)
+        begins = np.cumsum(size, dtype=np.int64) - size
+        anchor = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[begins + left]
+        order = np.argsort(anchor, kind="stable")
+        # Pieces end where the anchor changes.
+        piece = np.cumsum(size[order], dtype=np.int64) // PIECE_BYTES
+        starts = np.flatnonzero(np.diff(anchor[order], prepend=~anchor[order[0]]) != 0)
+        piece = np.repeat(piece[starts], np.diff(np.append(starts, len(order))))
+        for here in np.split(order, np.flatnonzero(np.diff(piece)) + 1):
+            found[here] = _repeated_starts(data, begins[here], left[here], size[here], ids[here])
     rows = []
     for b in np.unique(block[found > 0]):
         here = (block == b) & (found > 0)
@@ -171,17 +171,41 @@ def _sort(group: pa.Table) -> pa.Table:
     return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), _FOUND)] if rows else _FOUND.empty_table().columns, schema=_FOUND)
 
 
+def _repeated_starts(data: np.ndarray, begins: np.ndarray, left: np.ndarray, size: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each context (``size`` bytes from ``begins``), a bit for each string in it that a smaller id has as well."""
+    # A stop follows each context, so a string that runs over its end equals none within another. Stops become 1.
+    of = np.repeat(np.arange(len(begins), dtype=np.int32), size + 1)
+    offset = np.arange(len(of), dtype=np.int32) - np.repeat((np.cumsum(size + 1) - size - 1).astype(np.int32), size + 1)
+    text = np.full(len(of), _STOP, np.uint8)
+    inside = offset < size[of]
+    text[inside] = data[np.repeat(begins, size) + offset[inside]]
+    order = suffix_array(np.append((text.astype(np.uint16) + 2) % 256, 0))[1:]
+    new = ~repeats_last(text, order, SPAN)
+    new[:1] = True
+    owner, offset = of[order], offset[order]
+    del of, text, order, inside
+    least = np.minimum.reduceat(ids[owner], np.flatnonzero(new))
+    run = np.cumsum(new, dtype=np.int32) - 1
+    hit = np.flatnonzero((offset + SPAN <= size[owner]) & (ids[owner] > least[run]))
+    owner = owner[hit]
+    found = np.zeros(len(begins), np.uint64)
+    np.bitwise_or.at(found, owner, np.uint64(1) << (BEFORE - left[owner] + offset[hit]).astype(np.uint64))
+    return found
+
+
 def _covered(block: _Block, starts: np.ndarray) -> np.ndarray:
     """Which bytes of a block lie in repeated strings, from the bits of its anchors."""
+    found = np.zeros(len(block.data) + 1, bool)
     hit = np.flatnonzero(starts)
-    bits = (starts[hit, None] >> np.arange(STARTS, dtype=np.uint64)) & np.uint64(1)
-    first = (block.at[hit, None] - BEFORE + np.arange(STARTS))
-    first = first[(bits > 0) & (first >= block.left[hit, None]) & (first + SPAN <= block.right[hit, None])]
-    edges = np.zeros(len(block.data) + 1, np.int32)
-    first = np.unique(first)
-    edges[first] += 1
+    for start in range(STARTS):
+        first = hit[(starts[hit] >> np.uint64(start)) & np.uint64(1) > 0]
+        at = block.at[first] - BEFORE + start
+        found[at[(at >= block.left[first]) & (at + SPAN <= block.right[first])]] = True
+    first = np.flatnonzero(found)
+    # No byte lies in more than SPAN strings.
+    edges = found.astype(np.int8)
     edges[first + SPAN] -= 1
-    return np.cumsum(edges[:-1]) > 0
+    return np.cumsum(edges[:-1], dtype=np.int8) > 0
 
 
 def _cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
