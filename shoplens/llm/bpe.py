@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.arrow_groups import batches_of, sorted_groups
-from shoplens.llm.tokenizers import SPLIT_PATTERN, encoder, read_ranks
+from shoplens.llm.tokenizers import SPLIT_PATTERN, Encoder, read_ranks
 
 #: Characters of text in a block. Larger blocks send fewer repeated words and take more memory.
 BLOCK_CHARS = 12_000_000
@@ -100,7 +100,7 @@ def _from_planes(data: bytes) -> np.ndarray:
 
 
 def _word_rows(block: int, keys: list, places: list[np.ndarray], numbers: dict[str, int], parts: int) -> Iterator[tuple]:
-    """A row for each part of the vocabulary with the block's words in it; the first has the places too."""
+    """A row for each part of the vocabulary with the block's words in it; one of them, another for each block, has the places too."""
     sequence = np.concatenate(places)
     # The more frequent a word, the smaller its number.
     order = np.argsort(-np.bincount(sequence, minlength=len(numbers)), kind="stable")
@@ -110,15 +110,15 @@ def _word_rows(block: int, keys: list, places: list[np.ndarray], numbers: dict[s
     part = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(parts)
     by_part = order[np.argsort(part[order], kind="stable")]
     used, starts = np.unique(part[by_part], return_index=True)
+    carrier = xxhash.xxh3_64_intdigest(str(block)) % max(1, len(used))
     about = (json.dumps(keys), np.array([len(p) for p in places], "<i8").tobytes(), _packed(_by_plane(renumbered[sequence])))
     if not len(used):
         yield 0, block, _packed(b""), _packed(b""), *about
-    for p, here in zip(used, np.split(by_part, starts[1:])):
-        lengths = np.array([len(words[i]) for i in here], np.uint32)
-        body = len(here).to_bytes(4, "little") + lengths.tobytes() + b"".join([words[i] for i in here])
+    for i, (p, here) in enumerate(zip(used, np.split(by_part, starts[1:]))):
+        lengths = np.array([len(words[w]) for w in here], np.uint32)
+        body = len(here).to_bytes(4, "little") + lengths.tobytes() + b"".join([words[w] for w in here])
         steps = np.diff(renumbered[here].astype(np.int64), prepend=0)
-        yield int(p), block, _packed(body), _packed(_by_plane(steps)), *about
-        about = (None, None, None)
+        yield int(p), block, _packed(body), _packed(_by_plane(steps)), *(about if i == carrier else (None, None, None))
 
 
 def encode(df: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -158,7 +158,7 @@ def encode(df: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "tex
         return batches_of(rows(), _WORDS)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder(ranks.value)
+        tokenizer = Encoder(ranks.value)
         known: dict[bytes, bytes] = {}
 
         def rows():
@@ -172,7 +172,7 @@ def encode(df: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "tex
                         word = body[start:end]
                         ids = known.get(word)
                         if ids is None:
-                            ids = known[word] = np.array(tokenizer.encode_ordinary(word.decode()), "<u4").tobytes()
+                            ids = known[word] = np.array(tokenizer.encode_word(word.decode()), "<u4").tobytes()
                         found.append(ids)
                         start = end
                     counts = np.array([len(ids) // 4 for ids in found], "<u4")

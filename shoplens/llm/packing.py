@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokenizers import encoder, read_ranks
+from shoplens.llm.tokenizers import Encoder, read_ranks
 from shoplens.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -48,12 +48,12 @@ def cut_documents(
     shared = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))  # the vocabulary, of fixed size
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoder(shared.value)
+        tokenizer = Encoder(shared.value)
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
                 rows, starts, lengths, sizes, pieces = [], [], [], [], []
                 for i, value in enumerate(batch.column(1)):
-                    ids = np.array([*tokenizer.encode_ordinary(value.as_py() or ""), end_id], "<u4")
+                    ids = np.array([*tokenizer.encode(value.as_py() or ""), end_id], "<u4")
                     for start in range(0, len(ids), capacity):
                         piece = ids[start : start + capacity]
                         rows.append(i)
