@@ -7,7 +7,7 @@ window slides one character at a time, its Shannon entropy kept up to date from
 the counts of the character that enters and the one that leaves. Each character
 class has its own threshold, as hexadecimal digits carry less entropy than
 base-64 ones. Where a run touches a known form, the window slides over the parts
-outside it. Strings on the allow list are not reported.
+outside it. Strings on the allow list and readable paths are not reported.
 """
 
 from __future__ import annotations
@@ -33,13 +33,15 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Character class, and the entropy in bits at which a window of that class looks random.
 CLASS_THRESHOLDS = (("0123456789", 3.1), ("0123456789abcdefABCDEF", 3.2), ("", 3.8))
-#: Harmless strings that look random: plain words, dates and times, UUIDs and documented placeholders.
+#: Harmless strings that look random: dates and times, UUIDs and keys that documentation shows.
 ALLOWED = (
-    r"[A-Za-z_=-]+",
-    r"(19|20)[0-9]{2}([_-]?[0-9]{2}){2}([T_-]?[0-9]{2}([_-]?[0-9]{2}){1,2}([_-]?[0-9]{3,9})?)?([_-]+(19|20)[0-9]{2}([_-]?[0-9]{2}){2})?",
+    r"(19|20)[0-9]{2}([_-]?[0-9]{2}){2}([T_-]?[0-9]{2}([_-]?[0-9]{2}){1,2}([_-]?[0-9]{3,9})?)?",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r".*(EXAMPLE|example|xxxx|XXXX|placeholder).*",
+    r"([A-Za-z0-9]+/){0,2}[A-Za-z0-9]+EXAMPLEKEY",
+    r"[A-Z0-9]+EXAMPLE",
 )
+#: Words and short numbers between separators, as in paths and names.
+_READABLE = re.compile(r"[/_=+-]*(([A-Za-z]+[0-9]{0,4}|[0-9]{1,8})([/_=+-]+|$))+")
 
 Span = tuple[str, int, int]
 
@@ -95,18 +97,30 @@ def _outside(start: int, end: int, spans: Sequence[Span]) -> Iterator[tuple[int,
         yield start, end
 
 
+def harmless(allow: Sequence[str]) -> re.Pattern | None:
+    """The patterns in ``allow`` where no letter, digit or plus touches them."""
+    return re.compile(rf"(?<![A-Za-z0-9+])(?:{'|'.join(allow)})(?![A-Za-z0-9+])") if allow else None
+
+
 def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[Span]:
-    """All spans of one text, by start and then kind; random strings inside a known form are not repeated."""
+    """All spans of one text, by start and then kind; random strings inside a known form are not repeated.
+
+    What ``allowed`` matches is left out on its own, so a secret beside it is still found.
+    """
     if not text:
         return []
-    known = sorted(known_forms(text), key=lambda s: s[1])
-    spans = list(known)
+    spans = known_forms(text)
+    # Neither known forms nor harmless strings are searched for random ones.
+    skipped = sorted(spans, key=lambda s: s[1])
     for m in _CANDIDATE.finditer(text):
-        for start, end in _outside(*m.span(), known):
+        within = skipped
+        if allowed and (more := [("", *a.span()) for a in allowed.finditer(text, *m.span())]):
+            within = sorted([*skipped, *more], key=lambda s: s[1])
+        for start, end in _outside(*m.span(), within):
             part = text[start:end]
-            if len(part) < WINDOW or (allowed and allowed.fullmatch(part)):
-                continue
-            spans += [("entropy", start + a, start + b) for a, b in random_windows(part, _threshold(part))]
+            if len(part) >= WINDOW:
+                found = random_windows(part, _threshold(part))
+                spans += [("entropy", start + a, start + b) for a, b in found if not _READABLE.fullmatch(part, a, b)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
@@ -125,13 +139,14 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per row of ``df``: key and ``spans`` (kind, start, end; code points, end exclusive).
 
-    ``allow`` holds patterns of whole strings that are not secrets; they hold
-    back random-looking strings only, never the known forms. With ``mark`` a
+    ``allow`` holds patterns of strings that are not secrets; they hold back
+    random-looking strings only, never the known forms or what stands beside
+    them. With ``mark`` a
     column ``redacted`` gives the text with every span replaced by it. A null
     or empty text has no spans, and a null one stays null when redacted.
     Repeated keys give repeated rows; other columns are ignored.
     """
-    allowed = re.compile("|".join(f"(?:{p})" for p in allow), re.DOTALL) if allow else None
+    allowed = harmless(allow)
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

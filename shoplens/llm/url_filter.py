@@ -3,9 +3,9 @@
 Every address is split into host and path. A rule for the host (or a parent
 domain) and a path prefix decides where one fits, the longest first. All other
 addresses are judged by the words anywhere in them, query string and fragment
-included and percent signs decoded: an Aho-Corasick automaton finds every vocabulary term in one pass, a term counts only when no letter or
-digit touches it, and the address is blocked when the weights of its distinct
-terms reach 1. A strict term weighs 1, so one is enough; soft terms
+included and percent signs decoded: an Aho-Corasick automaton finds every vocabulary term in
+one pass, a term counts only when no letter or digit touches it, and the address
+is blocked when the weights of its distinct terms reach 1. A strict term weighs 1, so one is enough; soft terms
 weigh less, so several different ones are needed.
 """
 
@@ -17,18 +17,21 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Terms that block an address alone.
-STRICT_TERMS = (
-    "porn", "porno", "xxx", "hentai", "casino", "escort", "viagra", "cialis", "warez", "phishing", "malware", "spam",
-)
-#: Terms that also occur on harmless sites; two different ones block. Common words of
-#: clean addresses and their parameters (track, click, win) are no sign and not listed.
-SOFT_TERMS = (
-    "adult", "sex", "nude", "naked", "erotic", "dating", "bet", "bets", "betting", "gambling", "jackpot", "roulette",
-    "free", "poker", "slots", "lottery", "pills", "pharmacy", "cheap", "steroids", "payday", "loans", "crack", "keygen",
-    "torrent",
-)
-DEFAULT_TERMS = {**dict.fromkeys(SOFT_TERMS, 0.5), **dict.fromkeys(STRICT_TERMS, 1.0)}
+#: Terms that block an address alone, in several languages.
+STRICT_TERMS = """
+porn porno pornos pornography pornografie pornographie pornografia xxx hentai milf camgirls sexcam sexcams sexshop sexchat
+casino kasino viagra cialis levitra kamagra warez keygen keygens free-bets free-spins cheap-pills
+""".split()
+#: Terms that also occur on harmless sites; two different ones block.
+SOFT_TERMS = """
+adult sex sexe sexo sesso sexy nude nudes naked nackt nackte nue nues desnuda desnudas nuda erotic erotik erotique erotica
+escort escorts dating hookup singles bet bets betting gambling jackpot roulette ruleta poker slots lottery lotterie loterie
+loteria wetten sportwetten gluecksspiel apuestas tragamonedas scommesse apostas pills pillen pilules pastillas pharmacy
+steroids steroide cheap payday loans replica replicas crack cracked serials torrent torrents spam phishing malware
+""".split()
+#: Advertising words that every shop uses; they only add to others.
+WEAK_TERMS = "free gratis gratuit kostenlos bonus win winner deal deals".split()
+DEFAULT_TERMS = {**dict.fromkeys(WEAK_TERMS, 0.2), **dict.fromkeys(SOFT_TERMS, 0.5), **dict.fromkeys(STRICT_TERMS, 1.0)}
 
 _UPPER_TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
