@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.arrow_groups import batches_of, sorted_groups
 from shoplens.llm.components import connected_components
+from shoplens.llm.id_filter import split_by_ids
 from shoplens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -186,7 +187,9 @@ def _verified_links(df: DataFrame, tiles: DataFrame, key: str, text: str, percen
 
         return batches_of(rows(), link)
 
-    texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).join(tiles, "id")
+    texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
+    # Texts without a candidate stay where they are.
+    texts = split_by_ids(texts, "id", tiles)[0].join(tiles, "id")
     members = texts.select("id", "text", "tiles").mapInArrow(spread, "tile bigint, id bigint, shingles binary")
     return members.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a bigint, b bigint")
 
@@ -212,7 +215,7 @@ def near_duplicates(
         .agg(F.min(F.struct("id", "n_shingles", "bands")).alias("first"))
         .select("same", "first.*")
     )
-    tiles = _tiles(firsts)
+    tiles = materialize(_tiles(firsts))
     components = connected_components(_verified_links(df, tiles, key, text, percent))
     found = (
         sketches.select("id", "n_shingles", "same")
