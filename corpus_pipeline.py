@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import language_id, minhash_dedup, packing, secret_scan, suffix_dedup
+from shoplens.llm.id_filter import split_by_ids
 from shoplens.session import materialize, output_dir
 
 #: Below this probability no known language fits a text.
 MIN_LANGUAGE_SCORE = 0.35
 SECRET_MARK = "[secret]"
-#: Ids that are sent to every executor; a longer list is joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 #: Near copies share at least this percentage of their shingles of five words.
 SHARED_PERCENT = 80
 
@@ -42,14 +41,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     A row delivered again with the same id and text is kept once, and so is each text among rows without an id.
     """
     marks = minhash_dedup.near_duplicates(docs, percent=SHARED_PERCENT, band_rows=5)
-    kept = materialize(marks.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")))
-    # Only ids that occur again need their texts compared, so most texts move once.
-    again = kept.where("rows > 1").select("doc_id")
-    if again.count() <= BROADCAST_IDS:
-        again = F.broadcast(again)
-    once = docs.join(kept.where("rows = 1").select("doc_id"), "doc_id", "left_semi")
-    others = docs.join(again, "doc_id", "left_semi").union(docs.where("doc_id is null"))
-    return once.union(others.dropDuplicates(["doc_id", "text"]))
+    settled = marks.where("doc_id is not null").groupBy(F.col("doc_id").alias("of")).agg(F.count(F.lit(1)).alias("rows"), F.bool_and("kept").alias("stays"))
+    # Most documents are the only one with their id and stay, so their texts need not move.
+    settled = materialize(settled.where("rows > 1 or not stays"))
+    doubtful, clear = split_by_ids(docs.where("doc_id is not null"), "doc_id", settled)
+    found = doubtful.select(F.struct("*").alias("row"), "doc_id").join(settled, F.col("doc_id") == F.col("of"), "left")
+    alone = found.where("of is null").select("row.*")
+    repeated = found.where("stays").select("row.*").union(docs.where("doc_id is null"))
+    return clear.union(alone).union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
