@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (
     baskets,
+    breaks,
     cleaning,
     clustering,
     cohorts,
@@ -25,7 +26,9 @@ from shoplens.operators import (
     rfm,
     snapshots,
     summaries,
+    waiting,
 )
+from shoplens.plans import reporting
 from shoplens.sources import feed
 from shoplens.sources.tables import read_invoice_lines, read_line_feed, read_stock_catalog
 
@@ -371,3 +374,13 @@ def feed_lateness_profile(spark, tables_dir):
 
 def feed_redelivery_report(spark, tables_dir):
     return feed.feed_redelivery_report(read_line_feed(spark, tables_dir))
+
+
+# Behaviour over time -----------------------------------------------------------
+
+def time_to_next_order(spark, tables_dir):
+    return waiting.time_to_next_order(orders.order_totals(_valid(spark, tables_dir)))
+
+
+def revenue_breaks(spark, tables_dir):
+    return breaks.revenue_breaks(reporting.reporting_model_job(spark, tables_dir))
