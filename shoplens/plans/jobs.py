@@ -19,6 +19,7 @@ from shoplens.operators import (
     clustering,
     cohorts,
     customers,
+    forecast,
     orders,
     propensity,
     quality,
@@ -384,3 +385,7 @@ def time_to_next_order(spark, tables_dir):
 
 def revenue_breaks(spark, tables_dir):
     return breaks.revenue_breaks(reporting.reporting_model_job(spark, tables_dir))
+
+
+def customer_value_forecast(spark, tables_dir):
+    return forecast.customer_value_forecast(_clean(spark, tables_dir))
