@@ -30,6 +30,13 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple
         yield current, pa.Table.from_batches(parts)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that results made from them stay small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def batches_of(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Record batches from rows, none holding much more than ``BATCH_BYTES``."""
     held: list[Sequence] = []

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.arrow_groups import small_batches
+
 BUCKETS = 1 << 16
 #: Texts that the regression learns from, over all languages together.
 SAMPLE_DOCS = 4000
@@ -197,7 +199,7 @@ def predict_language(df: DataFrame, model: LanguageModel, key: str = "doc_id", t
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(*shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             names, scores = [], []
             for value in batch.column(1):
                 body = value.as_py()

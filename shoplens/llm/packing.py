@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.arrow_groups import small_batches
 from shoplens.llm.tokenizers import Encoder, read_ranks
 from shoplens.session import materialize
 
@@ -49,26 +50,25 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Encoder(shared.value)
-        for whole in batches:
-            for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
-                rows, starts, lengths, sizes, pieces = [], [], [], [], []
-                for i, value in enumerate(batch.column(1)):
-                    ids = np.array([*tokenizer.encode(value.as_py() or ""), end_id], "<u4")
-                    for start in range(0, len(ids), capacity):
-                        piece = ids[start : start + capacity]
-                        rows.append(i)
-                        starts.append(start)
-                        lengths.append(len(piece))
-                        sizes.append(len(ids))
-                        pieces.append(piece.tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(rows, pa.int64())),
-                        *(pa.array(x, pa.int64()) for x in (starts, lengths, sizes)),
-                        pa.array(pieces, pa.binary()),
-                    ],
-                    ["key", "start", "length", "doc_tokens", "ids"],
-                )
+        for batch in small_batches(batches):
+            rows, starts, lengths, sizes, pieces = [], [], [], [], []
+            for i, value in enumerate(batch.column(1)):
+                ids = np.array([*tokenizer.encode(value.as_py() or ""), end_id], "<u4")
+                for start in range(0, len(ids), capacity):
+                    piece = ids[start : start + capacity]
+                    rows.append(i)
+                    starts.append(start)
+                    lengths.append(len(piece))
+                    sizes.append(len(ids))
+                    pieces.append(piece.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(rows, pa.int64())),
+                    *(pa.array(x, pa.int64()) for x in (starts, lengths, sizes)),
+                    pa.array(pieces, pa.binary()),
+                ],
+                ["key", "start", "length", "doc_tokens", "ids"],
+            )
 
     schema = f"key {df.schema[key].dataType.simpleString()}, start bigint, length bigint, doc_tokens bigint, ids binary"
     return df.select(key, text).mapInArrow(cut, schema).withColumnRenamed("key", key)

@@ -19,6 +19,8 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoplens.llm.arrow_groups import small_batches
+
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -150,7 +152,7 @@ def scan_secrets(
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, clean = [], []
             for value in batch.column(1):
                 body = value.as_py()
