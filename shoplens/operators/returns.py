@@ -64,6 +64,8 @@ def match_returns_to_sales(raw: DataFrame) -> DataFrame:
     returned = drop_duplicate_lines(raw.where("quantity < 0")).select(*RETURN_COLUMNS)
     complete = "customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice_date IS NOT NULL"
     sold = clean_lines(raw).where(complete).where("quantity > 0").select(*RETURN_COLUMNS)
+    # Most sales are of a product that the customer never returned.
+    sold = sold.join(returned.where(complete).select("customer_id", "stock_code").distinct(), ["customer_id", "stock_code"], "left_semi")
     matched = (
         returned.where(complete)
         .unionByName(sold)
