@@ -13,7 +13,8 @@ first brought together. Texts are worked through in blocks, and only anchors
 5. each block marks what was found in its texts and cuts it out.
 
 A context is sent once per block, however many documents of it share it. All
-steps read one shuffled copy of the texts.
+steps read one shuffled copy of the texts. Contexts are told apart by 64-bit hashes:
+with a billion different ones, two are mistaken for equal with a probability of 3 percent.
 """
 
 from __future__ import annotations
