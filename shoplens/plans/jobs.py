@@ -18,6 +18,7 @@ from shoplens.operators import (
     cleaning,
     clustering,
     cohorts,
+    cube,
     customers,
     forecast,
     orders,
@@ -304,6 +305,11 @@ def reengagement_list(spark, tables_dir):
     return summaries.reengagement_list(_segmented(spark, tables_dir))
 
 
+def revenue_cube(spark, tables_dir):
+    clean = _clean(spark, tables_dir)
+    return cube.revenue_cube(cube.revenue_cells(clean, cube.number_customers(_segmented(spark, tables_dir))))
+
+
 def approx_monthly_customers(spark, tables_dir):
     return summaries.approx_monthly_customers(_clean(spark, tables_dir))
 
