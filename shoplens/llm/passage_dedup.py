@@ -7,8 +7,9 @@ run that is long enough is normalised (case and white space) and hashed. These
 runs together cover every longer one, so a repeated line, passage or document
 goes as a whole, with its short clauses. Digests are grouped over the whole
 corpus, the occurrence that ranks first stays, and all others are removed with
-their place in the original text. Most runs occur once; a bit map of the repeated
-digests holds nearly all of those back before places are matched with digests.
+their place in the original text. Most runs occur once: a first pass counts half
+digests only, and a bit map of the repeated ones holds nearly all other runs back
+before places are matched with digests.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ BATCH_RUNS = 50_000
 MAX_MAP_BITS = 1 << 29
 #: The bit map is put together in so many parts.
 MAP_PARTS = 256
+#: Places stay below 2^31; the bits above hold a hash of the text, which tells rows with the same key apart.
+PLACE_BITS = 31
 
 
 def find_runs(text: str, ends: re.Pattern, min_words: int) -> Iterator[tuple[bytes, int, int]]:
@@ -98,7 +101,10 @@ def _bit_map(digests: DataFrame) -> np.ndarray:
 
 
 def _runs(texts: DataFrame, pattern: re.Pattern, min_words: int, known: np.ndarray | None = None) -> DataFrame:
-    """Digest (two halves) and place of each run; with ``known`` only of those whose bit is set."""
+    """Digest (two halves) and place of each run; with ``known`` only of those whose bit is set.
+
+    ``start`` and ``end`` carry the row's ``mark`` above the place.
+    """
     shared = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,10 +120,11 @@ def _runs(texts: DataFrame, pattern: re.Pattern, min_words: int, known: np.ndarr
             return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], ["high", "low", "id", "start", "end"])
 
         for batch in batches:
-            for id_, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for id_, mark, value in zip(batch.column("id").to_pylist(), batch.column("mark").to_pylist(), batch.column("text")):
+                base = mark << PLACE_BITS
                 for digest, start, end in find_runs(value.as_py(), pattern, min_words):
                     digests.append(digest)
-                    places.append((id_, start, end))
+                    places.append((id_, base + start, base + end))
                     if len(digests) >= BATCH_RUNS:
                         yield batch_of_runs()
         if digests:
@@ -134,8 +141,10 @@ def remove_repeated_passages(
     Every run of clauses with at least ``min_words`` words that occurs before is
     removed. Occurrences rank by key and then by place, so a document's own
     repeats go too. Places are code points of the original text, end exclusive.
-    A null text stays null. Rows without a key are left as they are and take no
-    part; keys must be unique. Other columns are ignored.
+    A null text stays null, and an empty one empty. Rows without a key are left as they are
+    and take no part. Different texts under one key are told apart by 32 bits of a hash and
+    rank by it; rows equal in key and text count as one and come out alike. Other columns
+    are ignored.
     """
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
@@ -153,21 +162,23 @@ def remove_repeated_passages(
                 [batch.column("id"), pa.array(removed, pa.list_(span)), pa.array(kept, pa.string())], ["id", "removed", "kept"]
             )
 
-    texts = df.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
+    mark = F.shiftrightunsigned(F.xxhash64(text), 32).alias("mark")
+    texts = df.select(F.col(key).cast("bigint").alias("id"), mark, F.col(text).alias("text"))
     with_text, pattern = texts.where("id is not null and text is not null"), re.compile(unit_ends)
-    # Partial minima leave one row per task and digest, however common a run is.
-    firsts = (
-        _runs(with_text, pattern, min_words)
-        .groupBy("high", "low")
-        .agg(F.min(F.struct("id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("times"))
-    )
-    repeated = materialize(firsts.where("times > 1").select("high", "low", "first"))
-    runs = _runs(with_text, pattern, min_words, _bit_map(repeated))
-    later = runs.join(repeated, ["high", "low"]).where(F.struct("id", "start", "end") > F.col("first"))
+    # Partial sums leave one row per task and digest, however common a run is.
+    counted = _runs(with_text, pattern, min_words).groupBy("high").agg(F.count(F.lit(1)).alias("times"))
+    repeated = materialize(counted.where("times > 1").select("high"))
+    runs = materialize(_runs(with_text, pattern, min_words, _bit_map(repeated)))
+    firsts = runs.groupBy("high", "low").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("times"))
+    later = runs.join(firsts.where("times > 1"), ["high", "low"]).where(F.struct("id", "start", "end") > F.col("first"))
     # A repeat that begins inside the first occurrence leaves that one whole.
     start = F.when(F.col("id") == F.col("first.id"), F.greatest("start", "first.end")).otherwise(F.col("start"))
-    removed = later.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(start.alias("start"), "end"))).alias("removed"))
+    place = F.lit((1 << PLACE_BITS) - 1)
+    span_of_text = F.struct(start.bitwiseAND(place).alias("start"), F.col("end").bitwiseAND(place).alias("end"))
+    removed = later.groupBy("id", F.shiftright("start", PLACE_BITS).alias("mark")).agg(
+        F.array_sort(F.collect_set(span_of_text)).alias("removed")
+    )
     spans = "array<struct<start:bigint,end:bigint>>"
-    marked = texts.join(removed, "id", "left").select("id", "text", F.coalesce("removed", F.array().cast(spans)).alias("removed"))
+    marked = texts.join(removed, ["id", "mark"], "left").select("id", "text", F.coalesce("removed", F.array().cast(spans)).alias("removed"))
     found = marked.mapInArrow(cut, f"id bigint, removed {spans}, kept string")
     return found.select(F.col("id").cast(df.schema[key].dataType).alias(key), "removed", "kept")
