@@ -168,9 +168,9 @@ def remove_repeated_passages(
     # Partial sums leave one row per task and digest, however common a run is.
     counted = _runs(with_text, pattern, min_words).groupBy("high").agg(F.count(F.lit(1)).alias("times"))
     repeated = materialize(counted.where("times > 1").select("high"))
-    runs = _runs(with_text, pattern, min_words, _bit_map(repeated))
+    runs = materialize(_runs(with_text, pattern, min_words, _bit_map(repeated)))
     firsts = runs.groupBy("high", "low").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("times"))
-    # Written on its own, so that the join can split the places of a very common run. Hashing once more takes less room than keeping all places.
+    # Written on its own, so that the join can split the places of a very common run.
     known = materialize(firsts.where("times > 1").drop("times"))
     later = runs.join(known, ["high", "low"]).where(F.struct("id", "start", "end") > F.col("first"))
     # A repeat that begins inside the first occurrence leaves that one whole.
