@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import elapsed_days
@@ -31,24 +31,40 @@ def _time(value: dt.datetime):
 
 def behaviour(clean: DataFrame, cutoffs: list[dt.datetime], horizon: dt.timedelta = DEFAULT_HORIZON) -> DataFrame:
     """Per cutoff and customer with a line before it: past behaviour, and whether the customer bought in the horizon after it."""
-    at = F.explode(F.array(*[F.struct(_time(c).alias("cutoff"), _time(c + horizon).alias("until")) for c in cutoffs]))
-    lines = clean.where("invoice_date IS NOT NULL").select("customer_id", "invoice_no", "invoice_date", "revenue", at.alias("at"))
-    lines = lines.select("*", "at.*").where("invoice_date < until")
-    past = F.col("invoice_date") < F.col("cutoff")
-    age = elapsed_days("invoice_date", "cutoff")
-    return (
-        lines.groupBy("cutoff", "customer_id")
-        .agg(
-            F.min(F.when(past, age)).alias("recency"),
-            F.max(F.when(past, age)).alias("tenure"),
-            F.countDistinct(F.when(past, F.col("invoice_no"))).alias("frequency"),
-            F.coalesce(F.sum(F.when(past, F.col("revenue"))), F.lit(0)).cast("decimal(38,2)").alias("monetary"),
-            *[F.countDistinct(F.when(past & (age < d), F.col("invoice_no"))).alias(f"orders_{d}") for d in RECENT_DAYS],
-            F.max(~past).alias("bought_again"),
-        )
-        .where("recency IS NOT NULL")
+    date = F.col("invoice_date")
+    # An invoice becomes one row, with what each cutoff asks of it: so orders are counted without comparing lines again.
+    lines = clean.where("invoice_date IS NOT NULL").select("customer_id", "invoice_no", "invoice_date", "revenue")
+    invoices = lines.repartition("customer_id", "invoice_no").groupBy("customer_id", "invoice_no").agg(
+        F.min(date).alias("first"),
+        *[
+            column.alias(f"{name}_{i}")
+            for i, c in enumerate(cutoffs)
+            for name, column in {
+                "last": F.max(F.when(date < _time(c), date)),
+                "revenue": F.sum(F.when(date < _time(c), F.col("revenue"))),
+                "again": F.max((date >= _time(c)) & (date < _time(c + horizon))),
+            }.items()
+        ],
     )
 
+    def at(i: int, cutoff: dt.datetime) -> list[Column]:
+        age = elapsed_days(f"last_{i}", _time(cutoff))
+        order = F.col("invoice_no").isNotNull()
+        return [
+            F.min(age).alias(f"recency_{i}"),
+            F.max(F.when(F.col("first") < _time(cutoff), elapsed_days("first", _time(cutoff)))).alias(f"tenure_{i}"),
+            F.count_if(order & F.col(f"last_{i}").isNotNull()).alias(f"frequency_{i}"),
+            F.coalesce(F.sum(f"revenue_{i}"), F.lit(0)).cast("decimal(38,2)").alias(f"monetary_{i}"),
+            *[F.count_if(order & (age < d)).alias(f"orders_{d}_{i}") for d in RECENT_DAYS],
+            F.max(f"again_{i}").alias(f"bought_again_{i}"),
+        ]
+
+    names = ["recency", "tenure", "frequency", "monetary", *[f"orders_{d}" for d in RECENT_DAYS], "bought_again"]
+    customers = invoices.groupBy("customer_id").agg(*[column for i, c in enumerate(cutoffs) for column in at(i, c)])
+    states = [F.struct(_time(c).alias("cutoff"), *[F.col(f"{n}_{i}").alias(n) for n in names]) for i, c in enumerate(cutoffs)]
+    found = customers.select("customer_id", F.explode(F.array(*states)).alias("state"))
+    return found.select("state.cutoff", "customer_id", *[f"state.{n}" for n in names]).where("recency IS NOT NULL")
+
 
 def _features(customers: DataFrame) -> DataFrame:
     """Log-scaled behaviour as one vector, with recency also in units of the customer's usual gap between orders."""
@@ -70,8 +86,9 @@ def repurchase_propensity(
     there are no customers to learn from.
     """
     earlier = [cutoff - horizon * i for i in range(1, periods + 1)]
-    history = materialize(behaviour(clean.where(F.col("invoice_date") < _time(cutoff)), earlier, horizon))
-    now = behaviour(clean, [cutoff], horizon)
+    states = materialize(behaviour(clean, [cutoff, *earlier], horizon))
+    is_now = F.col("cutoff") == _time(cutoff)
+    history, now = states.where(~is_now), states.where(is_now)
     share = history.agg(F.avg(F.col("bought_again").cast("double"))).first()[0]
     if share is None or share in (0.0, 1.0):
         scored = now.withColumn("score", F.lit(0.5 if share is None else share))
