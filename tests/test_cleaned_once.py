@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import propensity
+from shoplens.operators import cleaning, propensity
 from shoplens.sources.tables import INVOICE_LINES_SCHEMA
 
 
@@ -22,6 +22,13 @@ def lines(spark):
     return spark.createDataFrame(rows * 2, INVOICE_LINES_SCHEMA)
 
 
+def test_more_lines_are_searched_for_repeats_in_more_tasks(lines, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 60, raising=False)
+    found = cleaning.drop_duplicate_lines(lines).cache()
+    assert found.count() == found.distinct().count() == 600
+    assert found.select(F.spark_partition_id()).distinct().count() > 15
+
+
 def test_behaviour_counts_orders_without_copying_lines(spark, capsys):
     day = dt.datetime(2025, 1, 1)
     # Order A has lines on both sides of the earlier cutoff; days count from the later one. Made up for the test.
