@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import cleaning, snapshots
 from shoplens.session import output_dir
-from shoplens.sources.sinks import write_table
+from shoplens.sources.sinks import stored, write_table
 from shoplens.sources.tables import read_invoice_lines
 
 
@@ -19,6 +19,9 @@ def write_segment_history(clean: DataFrame, path: str) -> DataFrame:
 
 
 def segment_at_sale_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Every clean line with its customer's segment at the time; the history is written to ``path``."""
-    clean = cleaning.clean_lines(read_invoice_lines(spark, tables_dir))
+    """Every clean line with its customer's segment at the time; the history is written to ``path``.
+
+    The clean lines are written to a folder of their own and read from there, so that they are cleaned once.
+    """
+    clean = stored(cleaning.clean_lines(read_invoice_lines(spark, tables_dir)), output_dir(spark, "clean_lines"))
     return snapshots.segments_at_sale(clean, write_segment_history(clean, path or output_dir(spark, "segment_history")))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, propensity
+from shoplens.plans import segment_sales
 from shoplens.sources.tables import INVOICE_LINES_SCHEMA
 
 
@@ -29,6 +30,13 @@ def test_more_lines_are_searched_for_repeats_in_more_tasks(lines, monkeypatch):
     assert found.select(F.spark_partition_id()).distinct().count() > 15
 
 
+def test_sales_by_segment_read_the_cleaned_copy(spark, lines, scratch):
+    lines.write.parquet(f"{scratch}/invoice_lines.parquet")
+    found = segment_sales.segment_at_sale_job(spark, scratch, f"{scratch}/history")
+    assert found.count() == 600
+    assert not [f for f in found.inputFiles() if "invoice_lines.parquet" in f]
+
+
 def test_behaviour_counts_orders_without_copying_lines(spark, capsys):
     day = dt.datetime(2025, 1, 1)
     # Order A has lines on both sides of the earlier cutoff; days count from the later one. Made up for the test.
