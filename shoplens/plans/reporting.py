@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, cohorts, customers, rfm
 from shoplens.session import output_dir
-from shoplens.sources.sinks import write_table
+from shoplens.sources.sinks import stored, write_table
 from shoplens.sources.tables import read_invoice_lines, read_stock_catalog
 
 #: Key of the row for a missing value. Real keys are upper case, so none equals it.
@@ -62,8 +62,13 @@ def check_relationships(sales: DataFrame, dimensions: dict[str, DataFrame]) -> N
 
 
 def write_reporting_model(clean: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``sales`` and its four dimension tables under ``out_dir``, check them, and return the sales joined to all."""
+    """Write ``sales`` and its four dimension tables under ``out_dir``, check them, and return the sales joined to all.
+
+    ``clean_lines`` is written there first: all five tables are made from that copy,
+    so that the lines are cleaned once.
+    """
     spark = clean.sparkSession
+    clean = stored(clean, f"{out_dir}/clean_lines")
     sales = clean.select(
         "invoice_no",
         "customer_id",

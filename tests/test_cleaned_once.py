@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, propensity
-from shoplens.plans import segment_sales
-from shoplens.sources.tables import INVOICE_LINES_SCHEMA
+from shoplens.plans import reporting, segment_sales
+from shoplens.sources.tables import INVOICE_LINES_SCHEMA, STOCK_CATALOG_SCHEMA
 
 
 @pytest.fixture()
@@ -37,6 +37,13 @@ def test_sales_by_segment_read_the_cleaned_copy(spark, lines, scratch):
     assert not [f for f in found.inputFiles() if "invoice_lines.parquet" in f]
 
 
+def test_reporting_tables_come_from_one_cleaned_copy(spark, lines, scratch):
+    clean = cleaning.clean_lines(lines)
+    assert reporting.write_reporting_model(clean, spark.createDataFrame([], STOCK_CATALOG_SCHEMA), scratch).count() == 600
+    kept = spark.read.parquet(f"{scratch}/clean_lines")
+    assert kept.exceptAll(clean).isEmpty() and kept.count() == 600
+
+
 def test_behaviour_counts_orders_without_copying_lines(spark, capsys):
     day = dt.datetime(2025, 1, 1)
     # Order A has lines on both sides of the earlier cutoff; days count from the later one. Made up for the test.
