@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import calendar_days, elapsed_days, money_ratio_half_up
@@ -42,22 +42,42 @@ def customer_country(clean: DataFrame) -> DataFrame:
     return clean.groupBy("customer_id").agg(F.mode("country", True).alias("country"))
 
 
+def _purchases_by_customer(clean: DataFrame) -> DataFrame:
+    """Orders, value, quantity, purchase span and usual country per customer.
+
+    Lines are added up by order and country first, then by customer and country.
+    These sums have a fixed size, unlike lists of countries per customer, so a
+    task needs little memory for many customers.
+    """
+    orders = clean.groupBy("customer_id", "invoice_no", "invoice_date", "country").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")
+    )
+    # An order can have lines of several times or countries, but counts once.
+    place = F.row_number().over(Window.partitionBy("customer_id", "invoice_no").orderBy("country"))
+    counted = orders.withColumn("new_order", (F.col("invoice_no").isNotNull() & (place == 1)).cast("long"))
+    by_country = counted.groupBy("customer_id", "country").agg(
+        *[F.sum(c).alias(c) for c in ("new_order", "lines", "revenue", "quantity")],
+        F.min("invoice_date").alias("first_purchase"),
+        F.max("invoice_date").alias("last_purchase"),
+    )
+    most_lines = F.when(F.col("country").isNotNull(), F.struct((-F.col("lines")).alias("fewest"), "country"))
+    return by_country.groupBy("customer_id").agg(
+        F.sum("new_order").alias("frequency"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("monetary"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.min(most_lines)["country"].alias("country"),
+    )
+
+
 def customer_features(clean: DataFrame, anchor: dt.datetime | None = None) -> DataFrame:
     """Recency, frequency, monetary value and purchase span per customer.
 
     ``anchor`` defaults to the latest invoice time of the lines; recency is
     the number of complete days from the last purchase to one day after it.
     """
-    base = materialize(
-        clean.groupBy("customer_id").agg(
-            F.countDistinct("invoice_no").alias("frequency"),
-            F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("monetary"),
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
-            F.min("invoice_date").alias("first_purchase"),
-            F.max("invoice_date").alias("last_purchase"),
-            F.mode("country", True).alias("country"),
-        )
-    )
+    base = materialize(_purchases_by_customer(clean))
     if anchor is None:
         # One scalar from the small customer table, not a pass over the lines.
         anchor = base.agg(F.max("last_purchase")).first()[0]

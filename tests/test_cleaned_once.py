@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import cleaning, propensity
+from shoplens.operators import cleaning, customers, propensity
 from shoplens.plans import reporting, segment_sales
 from shoplens.sources.tables import INVOICE_LINES_SCHEMA, STOCK_CATALOG_SCHEMA
 
@@ -63,3 +63,21 @@ def test_behaviour_counts_orders_without_copying_lines(spark, capsys):
     }
     found.explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_customers_are_added_up_in_sums_of_fixed_size(spark, monkeypatch, capsys):
+    """Large tables don't fill a task with a list of countries for each of its customers."""
+    found = []
+    monkeypatch.setattr(customers, "materialize", lambda df: found.append(df) or df)
+    # Order A has lines of two times and two countries. Made up for the test.
+    rows = [("A", 1, "Spain"), ("A", 1, "France"), ("A", 2, "France"), ("B", 3, "Spain"), (None, 4, None), (None, 5, None), (None, 5, None)]
+    sales = spark.createDataFrame(
+        [(7, o, 2, dt.datetime(2024, 1, d), c, Decimal(d)) for o, d, c in rows] + [(8, None, None, None, None, None)],
+        "customer_id bigint, invoice_no string, quantity int, invoice_date timestamp_ntz, country string, revenue decimal(23,2)",
+    )
+    got = {r["customer_id"]: r for r in customers.customer_features(sales).collect()}
+    one, other = got[7], got[8]
+    assert (one["frequency"], one["monetary"], one["total_quantity"], one["country"], one["lifetime_days"]) == (2, 21, 14, "France", 4)
+    assert (other["frequency"], other["monetary"], other["total_quantity"], other["country"], other["recency"]) == (0, 0, 0, None, None)
+    found[0].explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
